@@ -235,6 +235,22 @@ def load_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.load_latency_daily(bronze_events(spark, data_dir))
 
 
+def approx_unique_users_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_unique_users_by_campaign(_events(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_daily_active_users(_events(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_price_quantiles(_items(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_viewed_products(_items(spark, data_dir))
+
+
 # -- checks --------------------------------------------------------------------
 
 def _checked_tables(spark, data_dir):

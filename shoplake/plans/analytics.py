@@ -18,6 +18,7 @@ from shoplake.functions import (
 )
 from shoplake.functions.time import LOOKBACK_DAYS
 from shoplake.operators.ranking import newest_first_rank
+from shoplake.operators.sketches import approx_distinct, approx_quantiles
 from shoplake.plans.gold import FUNNEL_DAILY_COLUMNS, REVENUE_DAILY_COLUMNS, funnel_counts, revenue_totals
 
 
@@ -238,3 +239,40 @@ def load_latency_daily(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("event_ts").isNull()).alias("null_ts_rows"),
         F.max((delay_us / F.lit(1_000_000)).cast("bigint")).alias("max_delay_seconds"),
     )
+
+
+def approx_unique_users_by_campaign(events: DataFrame) -> DataFrame:
+    """Estimated distinct users per campaign id as written."""
+    return events.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
+        approx_distinct("user_id").alias("approx_unique_users")
+    )
+
+
+def approx_daily_active_users(events: DataFrame) -> DataFrame:
+    """Estimated distinct active users per event date."""
+    return events.groupBy("event_date").agg(approx_distinct("user_id").alias("approx_active_users"))
+
+
+def approx_price_quantiles(items: DataFrame) -> DataFrame:
+    """Exact item count and approximate median and 90th-percentile price per day."""
+    return (
+        items.where(F.col("price").isNotNull())
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("item_rows"), approx_quantiles("price", [0.5, 0.9]).alias("_q"))
+        .select("event_date", "item_rows", F.col("_q")[0].alias("median_price"), F.col("_q")[1].alias("p90_price"))
+    )
+
+
+def top_viewed_products(items: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` products with the most view item rows, with their view counts.
+
+    Counting is a grouped count with map-side combining, so each task sends
+    one partial count per product it saw; the top ``n`` is then a distributed
+    top-k. The counts are exact, which meets any stated error bound.
+    """
+    views = (
+        items.where(F.col("product_id").isNotNull() & (F.col("event_type") == EVENT_TYPE_VIEW_ITEM))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).cast("double").alias("approx_views"))
+    )
+    return views.orderBy(F.col("approx_views").desc(), F.col("product_id").asc()).limit(n)

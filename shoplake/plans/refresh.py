@@ -41,6 +41,7 @@ from shoplake.plans.tables import (
     REVENUE_DAILY,
     TableSpec,
 )
+from shoplake.sources.bronze import ingest_new_files, read_bronze
 from shoplake.sources.tables import TableStore
 
 LAYERS = ("silver", "gold")
@@ -154,3 +155,40 @@ def has_coupon(bronze: DataFrame) -> Column:
 def fct_events_with_coupon(bronze: DataFrame) -> DataFrame:
     """The event fact with one more column, ``has_coupon``, last."""
     return silver.fct_events(bronze, extra={"has_coupon": has_coupon(bronze)})
+
+
+def refresh_all(store: TableStore, lines: DataFrame, as_of: dt.date | str, checks: DataFrame | None = None,
+                layers=LAYERS, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The scheduled run: load new landing files into bronze, refresh silver then
+    gold for ``as_of``, then run the checks.
+
+    ``lines`` holds the landing area's (file_path, line) rows. ``as_of`` is
+    resolved once here. A rerun after a stop loads no file twice and reaches
+    the same tables, because each step replaces by key. Returns each table's
+    row count, bronze included.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    ingest_new_files(store, lines, loaded_at)
+    bronze = read_bronze(store)
+    refresh(store, bronze, as_of, layers)
+    if checks is not None:
+        record_checks(store, checks, stored_tables(store, bronze))
+    return table_row_counts(store, ALL_TABLES, extra={"bronze_events": read_bronze(store)})
+
+
+def backfill_daily(store: TableStore, bronze: DataFrame, first_day: dt.date, last_day: dt.date,
+                   lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Catch up missed daily refreshes of the event fact and the daily funnel.
+
+    One run per day, in date order. Each run sees only the bronze rows loaded
+    before the end of its day, as the missed run would have, so a date keeps
+    the counts of the last run that covered it. Returns the funnel afterwards.
+    """
+    day = first_day
+    while day <= last_day:
+        loaded_by_then = bronze.where(F.col("inserted_at") < ntz_literal(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())))
+        cutoff = lookback_cutoff(day, lookback_days)
+        events = refresh_fact(store, FCT_EVENTS, loaded_by_then, cutoff, silver.fct_events)
+        refresh_funnel_daily(store, events, cutoff)
+        day += dt.timedelta(days=1)
+    return read_table(store, FUNNEL_DAILY)
