@@ -297,3 +297,9 @@ def bad_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_status(landing_lines(spark, data_dir), read_input(spark, data_dir, "load_history"))
+
+
+def write_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw table back out as landing files and return the written lines."""
+    root = new_run_dir(spark, "landing_out")
+    return landing.write_landing_files(bronze_events(spark, data_dir), root)
