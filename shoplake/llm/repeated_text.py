@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.hashing import slices, text_bytes
@@ -137,6 +137,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return both.select(*(docs[c] for c in docs.columns), "_done.*")
 
 
+def whole_characters(kept: Column) -> Column:
+    """Bytes as text, without the parts of characters that a cut has left."""
+
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", errors="ignore") for x in column.to_pylist()], pa.string())
+
+    return decode(kept)
+
+
 def repeats_report(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (separate removed stretches) and kept_sha256."""
     cleaned = without_repeats(docs.select("doc_id", "text"))
