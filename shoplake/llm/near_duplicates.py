@@ -130,10 +130,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     ids = pairs.select("a").union(pairs.select("b")).toDF("doc_id").distinct()
-    full = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
+    full = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
     side = lambda x: full.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
-    return both.mapInArrow(check, "a long, b long")
+    return both.mapInArrow(check, "a long, b long").distinct()
 
 
 def _links(docs: DataFrame, reps: DataFrame, words: int, percent: int) -> DataFrame:

@@ -69,7 +69,7 @@ def _cut_again(docs: DataFrame, units: DataFrame, cutter: Cutter, length: int) -
                 unit = np.searchsorted(own, rows[:, 2], side="right") - 1
                 yield _units(part.column(0).take(pa.array(text[unit])), rows[:, 2] - own[unit] + start[unit], rows)
 
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").dropDuplicates(["doc"])
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
     return texts.join(_spans(units), "doc").select("doc", "text", "spans").mapInArrow(cut, _UNITS)
 
 

@@ -1,8 +1,8 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly, with DataFrame operations only.
 
 This is an exact set-similarity join. The words of a line are ordered from the rarest to the most frequent, so two
-similar lines share a word among their first few, the prefix. Lines that do are compared if their lengths and the
-place of that word leave enough room for the overlap, and their full word sets decide.
+similar lines share ``SHARED`` words among their first few, the prefix. Lines that do are compared if their lengths
+and the places of those words leave enough room for the overlap, and their full word sets decide.
 
 Lines with equal word sets count once. Lines that share a word are first compared with the earliest of them only,
 which settles large groups of variants at one comparison each; the lines left over are compared with all earlier
@@ -18,16 +18,19 @@ from shoplake.llm.storage import stored
 
 BUCKETS_LOG2 = 14  # word frequencies are counted by hash in so many buckets, a fixed size whatever the vocabulary
 
+SHARED = 3  # words of their prefixes that similar lines share at least
+
 
 def _words(line: Column) -> Column:
     """Hashes of the white-space-separated words of a line, in lower case."""
-    return F.transform(F.filter(F.split(F.translate(F.lower(line), "\t\x0b\x0c\r", "    "), " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    pieces = F.split(F.translate(F.lower(line), "\t\x0b\x0c\r", "    "), " ")
+    return F.array_remove(F.transform(pieces, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
 
 def _rarity(docs: DataFrame) -> Column:
     """For each bucket of word hashes its place when buckets are ordered by how many words of the corpus they hold."""
     bucket = F.shiftrightunsigned("word", 64 - BUCKETS_LOG2)
-    counts = docs.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).groupBy(bucket.alias("bucket")).count()
+    counts = docs.select(F.explode_outer(_words(F.translate("text", "\n", " "))).alias("word")).dropna().groupBy(bucket.alias("bucket")).count()
     order = [r.bucket for r in counts.orderBy("count", "bucket").collect()]  # 2 ** BUCKETS_LOG2 rows at most
     places = [0] * (1 << BUCKETS_LOG2)
     for place, b in enumerate(order):
@@ -64,34 +67,40 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines are similar if ``percent`` of all words in either are in both. Earlier means a smaller doc_id, or a smaller
     line number in the same document; the earlier line may itself repeat another. Lines without words never count.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null").dropDuplicates(["doc_id"])
+    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     rarity = _rarity(docs)
-    split = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    worded = split.select("doc", "line", _ordered(F.col("text"), rarity).alias("words")).withColumn("size", F.size("words")).where("size > 0")
-    prefix = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9).cast("int") + 1)
-    lines = stored(worded.select("doc", "line", "size", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines")
-
-    place = F.struct("doc", "line")
-    classes = lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = stored(lines.select("h1", "h2", "doc", "line").join(classes, ["h1", "h2"]).where(place != F.col("first")).select("doc", "line"), "line-copies")
-
-    # Lines of so few words are similar only if they are equal.
-    least = -(-percent // (100 - percent))
-    index = lines.where(F.col("size") >= least).join(copies, ["doc", "line"], "left_anti").select(
-        F.struct("doc", "line").alias("at"), "size", F.posexplode("prefix").alias("pos", "word")
+    # The outer form of explode: the other one evaluates its argument once more, to leave out empty arrays.
+    split = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
+    worded = split.select("doc", "line", _ordered(F.col("text"), rarity).alias("words"))
+    size = F.size("words")
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + SHARED)
+    lines = stored(worded.select("doc", "line", size.alias("size"), F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines").where("size > 0")
+
+    # Equal lines have equal prefixes, so any of them serves.
+    classes = lines.groupBy("h1", "h2").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "line")).alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
-    shared = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "size", "pos")).alias("first")).where("n > 1")
-    index = stored(index.join(shared.select("word", "first"), "word"), "line-index")
-    room = lambda a, b: 1 + F.least(a["size"] - a["pos"], b["size"] - b["pos"]) - 1 >= _overlap(a["size"], b["size"], percent)
-
-    own = F.struct("at", "size", "pos")
-    nearest = index.where((F.col("at") != F.col("first.at")) & room(F.col("first"), own)).select(F.col("first.at").alias("a"), F.col("at").alias("b")).distinct()
-    settled = _confirmed(stored(nearest, "line-pairs"), docs, rarity, percent)
-    settled = stored(settled, "similar-lines")
-    left = index.join(settled.select(place.alias("at")), "at", "left_anti").select("word", own.alias("later"))
-    earlier = index.select("word", own.alias("earlier"))
-    meets = left.join(earlier, "word").where((F.col("earlier.at") < F.col("later.at")) & room(F.col("earlier"), F.col("later")))
-    rest = meets.select(F.col("earlier.at").alias("a"), F.col("later.at").alias("b")).distinct().join(nearest, ["a", "b"], "left_anti")
+    firsts = classes.where("n > 1").select("h1", "h2", "at")
+    copies = stored(lines.select("h1", "h2", "doc", "line").join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("at")).select("doc", "line"), "line-copies")
+
+    # Lines of fewer words are similar only if they are equal.
+    least = max(-(-percent // (100 - percent)), SHARED)
+    index = classes.where(F.col("size") >= least).select("at.doc", "at.line", "size", F.posexplode_outer("prefix").alias("pos", "word"))
+    shared = index.groupBy("word").count().where("count > 1").select("word")
+    index = stored(index.join(shared, "word"), "line-index")
+    entry = F.struct(F.struct("doc", "line").alias("at"), "size", "pos")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        """Of lines x and y that share a word, the pairs (a, b) that share enough of them with room for the overlap."""
+        room = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos")) + SHARED - 1
+        fit = pairs.where((F.col("x.at") < F.col("y.at")) & (room >= _overlap(F.col("x.size"), F.col("y.size"), percent)))
+        return fit.groupBy(F.col("x.at").alias("a"), F.col("y.at").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b")
+
+    earliest = index.groupBy("word").agg(F.min(entry).alias("x"))
+    nearest = stored(candidates(index.select("word", entry.alias("y")).join(earliest, "word")), "line-pairs")
+    settled = stored(_confirmed(nearest, docs, rarity, percent), "similar-lines")
+    left = index.join(settled, ["doc", "line"], "left_anti").select("word", entry.alias("y"))
+    rest = candidates(left.join(index.select("word", entry.alias("x")), "word")).join(nearest, ["a", "b"], "left_anti")
     return copies.union(settled).union(_confirmed(stored(rest, "line-pairs"), docs, rarity, percent)).distinct()
 
 
