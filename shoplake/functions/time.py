@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOOKBACK_DAYS = 10
+DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,9 +46,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def parse_event_ts(text: Column | str) -> Column:
     """ISO-8601 text to a zone-less timestamp; any offset is dropped, not applied.
 
-    Text that is not a date-time gives NULL.
+    Text that is not a date-time gives NULL, a date or a year alone included.
     """
-    return _col(text).try_cast("timestamp_ntz")
+    return F.when(_col(text).rlike(DATE_TIME), _col(text).try_cast("timestamp_ntz"))
 
 
 def iso_utc_text(ts: Column | str) -> Column:

@@ -29,7 +29,7 @@ CHECKS_LAYER = "quality"
 CHECK_RESULTS = "check_results"
 
 
-def read_table(store: TableStore, spec: TableSpec, merge_schema: bool = False) -> DataFrame:
+def read_table(store: TableStore, spec: TableSpec, merge_schema: bool = True) -> DataFrame:
     return store.read(spec.layer, spec.name, spec.columns, merge_schema=merge_schema)
 
 

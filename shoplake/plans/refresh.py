@@ -67,7 +67,7 @@ def in_window(df: DataFrame, cutoff: dt.datetime, ts: str = "event_ts", partitio
 
 def refresh_fact(store: TableStore, spec: TableSpec, bronze: DataFrame, cutoff: dt.datetime,
                  model: Callable[[DataFrame], DataFrame], null_safe: bool = False,
-                 merge_schema: bool = False) -> DataFrame:
+                 merge_schema: bool = True) -> DataFrame:
     """Recompute the window from bronze and replace the fact's rows by its key."""
     batch = model(in_window(bronze, cutoff))
     store.replace_rows_by_partition(batch, spec.layer, spec.name, spec.replace_key, spec.partition_by,
@@ -137,15 +137,6 @@ def refresh(store: TableStore, bronze: DataFrame, as_of: dt.date | str, layers=L
         refresh_marts(store, events, items, cutoff)
 
 
-def refresh_and_check(store: TableStore, bronze: DataFrame, as_of: dt.date | str, checks: DataFrame | None,
-                      layers=LAYERS) -> DataFrame:
-    """Refresh, then run the declared checks; returns each table's row count."""
-    refresh(store, bronze, as_of, layers)
-    if checks is not None:
-        record_checks(store, checks, stored_tables(store, bronze))
-    return table_row_counts(store, ALL_TABLES)
-
-
 def has_coupon(bronze: DataFrame) -> Column:
     """1 when the payload has a top-level ``coupon`` key, else 0 (also for a NULL payload)."""
     keys = F.json_object_keys(F.col("payload"))

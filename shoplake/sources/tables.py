@@ -4,29 +4,26 @@ Layout: ``<root>/<layer>/<name>/``. Facts are partitioned by ``event_date``
 so that a refresh rewrites only the days it touches; dimensions and marts are
 unpartitioned. Replacing rows of a table that the new rows were computed from
 goes through a staging folder, because Spark will not overwrite a path that
-the same job reads. Staging folders are made and removed by the same call.
+the same job reads.
 
-Writes assume one writer per table and are not atomic; a failed replace leaves
-the staging folder in place and the table as it was before the final copy.
+Writes assume one writer per table. A run that stops while it copies staged rows
+back leaves a complete staging folder; the next read or write of the table copies
+them again, so the table ends as if nothing had happened. A run that stops earlier
+leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
+from shoplake.session import stored
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
-    parts = [
-        (left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys
-    ]
-    return reduce(lambda a, b: a & b, parts)
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def anti_by_keys(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
@@ -84,12 +81,45 @@ class TableStore:
             fs.delete(p, True)
 
     def _staging_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/_staging/{layer}/{name}/{time.time_ns()}-{uuid.uuid4().hex[:12]}"
+
+    def _has(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p))
+
+    def recover(self, layer: str, name: str) -> None:
+        """Finish replacements that an earlier run had staged in full but not copied back."""
+        fs, p = self._fs_path(f"{self.root}/_staging/{layer}/{name}")
+        if not fs.exists(p):
+            return
+        for folder in sorted(str(f.getPath()) for f in fs.listStatus(p)):
+            if self._has(f"{folder}/rows/_SUCCESS") and not self._has(f"{folder}/_APPLIED"):
+                self._copy_back(folder, layer, name)
+                # The folder belongs to another run and stays; the mark keeps it from being copied again.
+                fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_APPLIED")).close()
+
+    def _copy_back(self, staging: str, layer: str, name: str) -> None:
+        """Put staged rows in place: the whole table, or the partitions listed beside them, emptied ones included."""
+        target = self.path(layer, name)
+        staged = self.spark.read.parquet(f"{staging}/rows")
+        if not self._has(f"{staging}/touched"):
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+            return
+        touched = self.spark.read.parquet(f"{staging}/touched")
+        partition_by = touched.columns[0]
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
+        present = {r[0] for r in staged.select(F.col(partition_by).cast("string")).distinct().collect()}
+        empty = staged.drop(partition_by).limit(0)
+        for (day,) in touched.collect():  # calendar days
+            if day not in present:
+                empty.write.mode("overwrite").parquet(f"{target}/{partition_by}={NULL_PARTITION if day is None else day}")
 
     # -- reads -------------------------------------------------------------
-    def read(self, layer: str, name: str, columns: list[str] | None = None, merge_schema: bool = False) -> DataFrame:
+    def read(self, layer: str, name: str, columns: list[str] | None = None, merge_schema: bool = True) -> DataFrame:
         """Read a table; ``columns`` restores the column order (a partition
-        column is read back last) and extra stored columns follow it."""
+        column is read back last) and extra stored columns follow it. Columns
+        that only some files have are part of the table, NULL elsewhere."""
+        self.recover(layer, name)
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
@@ -106,22 +136,15 @@ class TableStore:
         """Full build: create or replace the table from rows that do not read it."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(layer, name))
-
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # One task, or a few for a heavy day, writes each partition: few files instead of one per task.
+            writer = df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by)
         writer.parquet(self.path(layer, name))
 
     def write_staged(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace an unpartitioned table with rows computed from it."""
         staging = self._staging_path(layer, name)
-        df.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).parquet(self.path(layer, name))
+        df.write.parquet(f"{staging}/rows")
+        self._copy_back(staging, layer, name)
         self._remove_own(staging)
 
     def replace_rows(self, batch: DataFrame, layer: str, name: str, keys: list[str],
@@ -132,7 +155,7 @@ class TableStore:
 
     def replace_rows_by_partition(self, batch: DataFrame, layer: str, name: str, keys: list[str],
                                   partition_by: str, columns: list[str] | None = None,
-                                  null_safe: bool = False, merge_schema: bool = False) -> None:
+                                  null_safe: bool = False, merge_schema: bool = True) -> None:
         """Keyed delete-insert on a partitioned table, rewriting only touched partitions.
 
         A partition is touched when the batch has rows for it, or when it holds
@@ -143,6 +166,7 @@ class TableStore:
         are staged and then written back with dynamic partition overwrite, and a
         touched partition that ends up empty is overwritten with no rows.
         """
+        batch = stored(batch, f"batch-{name}")  # read four times below
         target = self.read(layer, name, columns, merge_schema=merge_schema)
         key_filter = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         batch_keys = batch.select(*keys)
@@ -160,15 +184,8 @@ class TableStore:
         kept = anti_by_keys(target.where(in_touched), batch, keys, null_safe)
         result = kept.unionByName(batch, allowMissingColumns=True)
         staging = self._staging_path(layer, name)
-        result.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_by
-        ).parquet(self.path(layer, name))
-        present = {r[0] for r in staged.select(F.col(partition_by).cast("date")).distinct().collect()}
-        empty = staged.drop(partition_by).limit(0)
-        for day in touched:
-            if day not in present:
-                folder = NULL_PARTITION if day is None else (day.isoformat() if isinstance(day, dt.date) else str(day))
-                empty.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{partition_by}={folder}")
+        names = [(None if d is None else str(d),) for d in touched]
+        self.spark.createDataFrame(names, f"{partition_by} string").coalesce(1).write.parquet(f"{staging}/touched")
+        result.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{staging}/rows")
+        self._copy_back(staging, layer, name)
         self._remove_own(staging)
