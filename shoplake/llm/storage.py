@@ -1,18 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from shoplake.session import stored
 
-from pyspark.sql import DataFrame
-
-from shoplake.session import new_run_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    The result no longer depends on executors that computed it, and steps that use it several times read it
-    instead of computing it again.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
