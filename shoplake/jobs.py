@@ -197,6 +197,22 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_active_users(_events(spark, data_dir))
 
 
+def campaign_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.campaign_daily_reach(_events(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.abandoned_carts(_items(spark, data_dir))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_user_retention(_events(spark, data_dir))
+
+
+def daily_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_overview_report(gold.funnel_daily(_events(spark, data_dir)), gold.revenue_daily(_items(spark, data_dir)))
+
+
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.session_funnel_daily(silver.dim_sessions(_events(spark, data_dir)))
 

@@ -7,10 +7,11 @@ campaign is reduced inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
+    EVENT_TYPE_ADD_TO_CART,
     EVENT_TYPE_PURCHASE,
     EVENT_TYPE_VIEW_ITEM,
     FUNNEL_EVENT_TYPES,
@@ -276,3 +277,58 @@ def top_viewed_products(items: DataFrame, n: int = 15) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("approx_views"))
     )
     return views.orderBy(F.col("approx_views").desc(), F.col("product_id").asc()).limit(n)
+
+
+def campaign_daily_reach(events: DataFrame) -> DataFrame:
+    """Exact distinct users per event date and campaign."""
+    return (
+        events.where(F.col("campaign_id").isNotNull())
+        .groupBy("event_date", "campaign_id")
+        .agg(F.count_distinct("user_id").alias("unique_users"))
+    )
+
+
+def abandoned_carts(items: DataFrame) -> DataFrame:
+    """Products a user put in the cart and did not buy at or after the latest time they did."""
+    known = items.where("user_id is not null and product_id is not null and event_ts is not null")
+    added, bought = F.col("event_type") == EVENT_TYPE_ADD_TO_CART, F.col("event_type") == EVENT_TYPE_PURCHASE
+    return (
+        known.where(added | bought)
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.max(F.when(added, F.col("event_ts"))).alias("last_added_ts"),
+            F.max(F.when(bought, F.col("event_ts"))).alias("_bought_ts"),
+            F.count_distinct(F.when(added, F.col("event_id"))).alias("add_events"),
+        )
+        .where("last_added_ts is not null and (_bought_ts is null or _bought_ts < last_added_ts)")
+        .drop("_bought_ts")
+    )
+
+
+def weekly_user_retention(events: DataFrame) -> DataFrame:
+    """Users active again in each later week, by the Monday of the week they were first seen.
+
+    A user's weeks are one small set, however many events the user has.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("event_ts")))
+    users = events.where("user_id is not null and event_ts is not null").groupBy("user_id").agg(
+        F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks")
+    )
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = users.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", later.alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.select(
+        "cohort_week", "weeks_later", cohort.alias("cohort_users"), "active_users", (F.col("active_users") / cohort).alias("retention_rate")
+    )
+
+
+def daily_overview_report(funnel_daily: DataFrame, revenue_daily: DataFrame) -> DataFrame:
+    """Both daily marts side by side, numbered in date order with the unknown date last."""
+    revenue = revenue_daily.withColumnRenamed("event_date", "_date")
+    both = funnel_daily.join(revenue, funnel_daily["event_date"].eqNullSafe(revenue["_date"]), "full_outer")
+    days = both.withColumn("event_date", F.coalesce("event_date", "_date")).drop("_date")
+    # One row per calendar day.
+    position = F.row_number().over(Window.orderBy(F.col("event_date").asc_nulls_last())).cast("bigint")
+    return days.select(position.alias("position"), "*")
