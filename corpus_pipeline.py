@@ -14,7 +14,7 @@ from shoplake.llm.packing import pack
 from shoplake.llm.queries import tokenizer_file
 from shoplake.llm.repeated_text import whole_characters, without_repeats
 from shoplake.llm.similar_lines import without_repeated_lines
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import small_batches, stored
 from shoplake.llm.toxicity import with_toxicity
 
 
@@ -26,7 +26,7 @@ def _same_columns(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    labels = small_batches(spark).read.parquet(f"{sf_dir}/labels.parquet")
     return with_toxicity(docs, labels, "_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
@@ -38,6 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by five-word shingles and a similarity of 0.8."""
+    small_batches(spark)
     gone = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
@@ -47,6 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut can leave part of a character at the end of a passage; such bytes go with it.
     """
+    small_batches(spark)
     changed = without_repeats(docs)
     text = F.when(changed["n_removed"] > 0, whole_characters(F.col("kept"))).otherwise(changed["text"])
     return _same_columns(docs, changed.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''"))
@@ -54,6 +56,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document, or piece of one, in training sequences of 1024 tokens."""
+    small_batches(spark)
     return pack(docs, tokenizer_file())
 
 

@@ -26,6 +26,7 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")  # after an apostrophe they are words of their own
 _WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 RANK_BLOCK = 256
+TOGETHER = 12 << 20  # bytes of text whose new words are encoded together
 KNOWN_WORDS = 1_000_000  # words whose ids a Python worker remembers before it starts afresh
 
 
@@ -121,19 +122,19 @@ class Bpe:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or the number of merges where it has none."""
-        key = (left << 32) | right
+        key = (left.astype(np.int64) << 32) | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.order[at], len(self.keys))
 
     def encode_words(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that lie one after the other in ``data``, and each word's first id (with a final end)."""
         n, none = len(data), len(self.keys)
-        ids = np.append(self.byte_ids[data], [-1, -1])  # two guards: position n ends the last word
-        after, before = np.arange(1, n + 3), np.arange(-1, n + 1)
+        ids = np.append(self.byte_ids[data], [-1, -1]).astype(np.int32)  # two guards: position n ends the last word
+        after, before = np.arange(1, n + 3, dtype=np.int32), np.arange(-1, n + 1, dtype=np.int32)
         opens = np.zeros(n + 2, dtype=bool)
         opens[starts], opens[n] = True, True
         last = np.append(opens[1:], True)
-        at = np.flatnonzero(~last[:n])
+        at = np.flatnonzero(~last[:n]).astype(np.int32)
         rank = self.ranks(ids[at], ids[at + 1])
         later = [(rank[rank < none], at[rank < none])]
         for low in range(0, none, RANK_BLOCK):
@@ -179,10 +180,13 @@ class Bpe:
         return ids[live], np.searchsorted(live, np.append(starts, n))
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Row ranges of a text column with their ids and each row's first id; null counts as empty.
+        """Row ranges of a text column with their ids and each row's first id; null counts as empty."""
+        for begin, end in slices(column, TOGETHER):
+            for a, b, ids, first in self._encode(column.slice(begin, end - begin)):
+                yield begin + a, begin + b, ids, first
 
-        The new words of the whole column are encoded together, then the ids are put together range by range.
-        """
+    def _encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Encode the new words of all texts together, then put the ids together range by range."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         special = re.compile("|".join(map(re.escape, self.special)).encode()) if self.special else None

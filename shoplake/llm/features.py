@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.ftrl import train
 from shoplake.llm.hashing import LOWER, U64, hash_spans, mix, slices, text_bytes, word_spans
 
-BITS = 22
-REPEATED = (0, 0x155555, 0x2AAAAA)  # turn a feature into the one for its second and for its third occurrence
+BITS = 20
+REPEATED = (0, 0x55555, 0xAAAAA)  # turn a feature into the one for its second and for its third occurrence
 STEMS = (5, 7)  # leading bytes of a word that count as its stems
 _KINDS = np.full(256, 4, dtype=np.uint8)  # lower case, upper case, number, other letter, sign
 for _kind, _range in enumerate([(0x61, 0x7B), (0x41, 0x5B), (0x30, 0x3A), (0x80, 0x100)]):
@@ -79,7 +79,7 @@ def _levels(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def feature_sets(column: pa.Array, extract: Extractor) -> Iterator[np.ndarray]:
     """Each text's distinct features, repeated ones with their levels."""
-    for start, end in slices(column):
+    for start, end in slices(column, 2 << 20):
         found, first = extract(column.slice(start, end - start))
         yield from (_levels(*np.unique(found[a:b], return_counts=True)) for a, b in zip(first, first[1:]))
 
@@ -93,7 +93,7 @@ def used_features(weights: np.ndarray) -> np.ndarray:
 def linear_scores(column: pa.Array, weights: np.ndarray, bias: float, used: np.ndarray, extract: Extractor) -> np.ndarray:
     """Each text's bias plus the weights of its feature set, as a probability."""
     out = np.empty(len(column))
-    for start, end in slices(column):
+    for start, end in slices(column, 2 << 20):
         found, first = extract(column.slice(start, end - start))
         at = np.flatnonzero(used[found])  # most features weigh nothing
         text = np.searchsorted(first, at, side="right") - 1

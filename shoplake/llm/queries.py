@@ -15,6 +15,7 @@ from shoplake.llm.packing import pack
 from shoplake.llm.quality import quality_report
 from shoplake.llm.repeated_text import repeats_report
 from shoplake.llm.similar_lines import lines_report
+from shoplake.llm.storage import small_batches
 from shoplake.llm.tokens import token_digests
 from shoplake.llm.toxicity import toxicity_report
 
@@ -25,7 +26,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return small_batches(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
