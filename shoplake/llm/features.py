@@ -121,6 +121,8 @@ def fit(examples: DataFrame, extract: Extractor) -> tuple[np.ndarray, np.ndarray
     ordered = examples.select("text", F.col("target").cast("double")).repartition(1).sortWithinPartitions(F.xxhash64("text"), "target")
     table = ordered.mapInArrow(learn, "feature long, weight double").toArrow().sort_by("feature")
     feature, weight = table["feature"].to_numpy(), table["weight"].to_numpy()
+    if not len(weight):  # nothing to learn from
+        return feature, weight, -1.0
     return feature[1:], weight[1:], float(weight[0])
 
 

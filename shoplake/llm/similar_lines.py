@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.storage import stored
 
-BUCKETS_LOG2 = 14  # word frequencies are counted by hash in so many buckets, a fixed size whatever the vocabulary
+FREQUENT, BUCKETS_LOG2 = 32768, 17  # words whose frequency orders them, and places to keep it: sizes fixed for any corpus
 
 SHARED = 3  # words of their prefixes that similar lines share at least
 
@@ -28,20 +28,21 @@ def _words(line: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """For each bucket of word hashes its place when buckets are ordered by how many words of the corpus they hold."""
+    """How frequent words are, by the leading bits of their hash: 0 for all but the ``FREQUENT`` most frequent words,
+    which have the logarithm of their count."""
+    words = docs.select(F.explode_outer(_words(F.translate("text", "\n", " "))).alias("word")).dropna()
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
     bucket = F.shiftrightunsigned("word", 64 - BUCKETS_LOG2)
-    counts = docs.select(F.explode_outer(_words(F.translate("text", "\n", " "))).alias("word")).dropna().groupBy(bucket.alias("bucket")).count()
-    order = [r.bucket for r in counts.orderBy("count", "bucket").collect()]  # 2 ** BUCKETS_LOG2 rows at most
-    places = [0] * (1 << BUCKETS_LOG2)
-    for place, b in enumerate(order):
-        places[b] = place
-    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>")
+    classes = [0] * (1 << BUCKETS_LOG2)
+    for row in top.groupBy(bucket.alias("bucket")).agg(F.max("count").alias("n")).collect():  # FREQUENT rows at most
+        classes[row.bucket] = row.n.bit_length()
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
 
 def _ordered(line: Column, rarity: Column) -> Column:
     """The distinct words of a line from the rarest on, as numbers that sort that way."""
-    place = lambda w: F.get(rarity, F.shiftrightunsigned(w, 64 - BUCKETS_LOG2).cast("int")).cast("long")
-    code = lambda w: F.shiftleft(place(w), 63 - BUCKETS_LOG2).bitwiseOR(w.bitwiseAND(F.lit((1 << 63 - BUCKETS_LOG2) - 1)))
+    frequency = lambda w: F.get(rarity, F.shiftrightunsigned(w, 64 - BUCKETS_LOG2).cast("int")).cast("long")
+    code = lambda w: F.shiftleft(frequency(w), 57).bitwiseOR(w.bitwiseAND(F.lit((1 << 57) - 1)))
     return F.sort_array(F.array_distinct(F.transform(_words(line), code)))
 
 

@@ -1,5 +1,7 @@
 """Page text, toxicity, quality and vector search: held-out accuracy, plain versions of the rules, and odd rows."""
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ def test_blocks_of_unseen_layouts():
 def test_toxicity_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = document_toxicity(spark, sf001).join(labels, "doc_id").where("toxic is not null").collect()
-    assert all(r.held_out == (__import__("zlib").crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     clean, toxic = ([r.score for r in rows if r.held_out and r.toxic == k] for k in (0, 1))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.85
     assert np.mean([s >= 0.5 for s in clean]) < 0.02
