@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
@@ -44,7 +46,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     The result no longer depends on executors that computed it, and steps that
     use it several times read the same rows instead of computing them again.
+    The shuffle files of the write are deleted once the table is complete.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
