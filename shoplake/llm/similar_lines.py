@@ -18,20 +18,21 @@ from shoplake.llm.storage import stored
 
 FREQUENT, BUCKETS_LOG2 = 32768, 17  # words whose frequency orders them, and places to keep it: sizes fixed for any corpus
 
+SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 SHARED = 3  # words of their prefixes that similar lines share at least
 
 
 def _words(line: Column) -> Column:
     """Hashes of the white-space-separated words of a line, in lower case."""
-    pieces = F.split(F.translate(F.lower(line), "\t\x0b\x0c\r", "    "), " ")
-    return F.array_remove(F.transform(pieces, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    return F.array_remove(F.transform(F.split(F.lower(line), SPACE), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
 
 def _rarity(docs: DataFrame) -> Column:
     """How frequent words are, by the leading bits of their hash: 0 for all but the ``FREQUENT`` most frequent words,
     which have the logarithm of their count."""
-    words = docs.select(F.explode_outer(_words(F.translate("text", "\n", " "))).alias("word")).dropna()
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
+    # The outer form of explode: the other one evaluates its argument once more, to leave out empty arrays.
+    words = docs.select(F.explode_outer(F.split(F.lower("text"), SPACE)).alias("word")).where("word <> ''")
+    top = words.select(F.xxhash64("word").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
     bucket = F.shiftrightunsigned("word", 64 - BUCKETS_LOG2)
     classes = [0] * (1 << BUCKETS_LOG2)
     for row in top.groupBy(bucket.alias("bucket")).agg(F.max("count").alias("n")).collect():  # FREQUENT rows at most
@@ -70,11 +71,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     rarity = _rarity(docs)
-    # The outer form of explode: the other one evaluates its argument once more, to leave out empty arrays.
     split = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
     worded = split.select("doc", "line", _ordered(F.col("text"), rarity).alias("words"))
     size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + SHARED)
+    # Half as many bits do for the prefix: words that collide only add candidates.
+    prefix = F.transform(F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + SHARED), lambda w: F.hash(w))
     lines = stored(worded.select("doc", "line", size.alias("size"), F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines").where("size > 0")
 
     # Equal lines have equal prefixes, so any of them serves.
@@ -87,9 +88,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Lines of fewer words are similar only if they are equal.
     least = max(-(-percent // (100 - percent)), SHARED)
     index = classes.where(F.col("size") >= least).select("at.doc", "at.line", "size", F.posexplode_outer("prefix").alias("pos", "word"))
-    shared = index.groupBy("word").count().where("count > 1").select("word")
-    index = stored(index.join(shared, "word"), "line-index")
     entry = F.struct(F.struct("doc", "line").alias("at"), "size", "pos")
+    earliest = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(entry).alias("x")).where("n > 1")
+    index = stored(index.select("word", entry.alias("y")).join(earliest.drop("n"), "word"), "line-index")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Of lines x and y that share a word, the pairs (a, b) that share enough of them with room for the overlap."""
@@ -97,11 +98,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         fit = pairs.where((F.col("x.at") < F.col("y.at")) & (room >= _overlap(F.col("x.size"), F.col("y.size"), percent)))
         return fit.groupBy(F.col("x.at").alias("a"), F.col("y.at").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b")
 
-    earliest = index.groupBy("word").agg(F.min(entry).alias("x"))
-    nearest = stored(candidates(index.select("word", entry.alias("y")).join(earliest, "word")), "line-pairs")
+    nearest = stored(candidates(index), "line-pairs")
     settled = stored(_confirmed(nearest, docs, rarity, percent), "similar-lines")
-    left = index.join(settled, ["doc", "line"], "left_anti").select("word", entry.alias("y"))
-    rest = candidates(left.join(index.select("word", entry.alias("x")), "word")).join(nearest, ["a", "b"], "left_anti")
+    left = index.select("word", "y").join(settled.select(F.struct("doc", "line").alias("at")), F.col("y.at") == F.col("at"), "left_anti")
+    rest = candidates(left.join(index.select("word", F.col("y").alias("x")), "word")).join(nearest, ["a", "b"], "left_anti")
     return copies.union(settled).union(_confirmed(stored(rest, "line-pairs"), docs, rarity, percent)).distinct()
 
 
