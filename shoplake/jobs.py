@@ -107,7 +107,7 @@ def full_rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event fact with each event id once, its last-loaded copy kept."""
-    rows = silver.fct_events(analytics.latest_copy_per_event(bronze_events(spark, data_dir)))
+    rows = analytics.latest_copy_per_event(silver.fct_events(bronze_events(spark, data_dir)))
     store = new_store(spark, "fct_events_dedup")
     store.write(rows, "silver", "fct_events_dedup", "event_date")
     return store.read("silver", "fct_events_dedup", FCT_EVENTS.columns)

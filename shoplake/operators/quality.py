@@ -19,11 +19,6 @@ UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
 
 
-def null_rows(table: DataFrame, column: str) -> DataFrame:
-    """Rows whose column is NULL."""
-    return table.where(F.col(column).isNull())
-
-
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value held by two or more rows, as text, with its count."""
     return (
@@ -64,18 +59,29 @@ def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts) if parts else empty
 
 
+def _null_counts(declared: list, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """check_id, table_name, column_name and failures of not-null checks, from one scan of each table."""
+    by_table: dict[str, list] = {}
+    for c in declared:
+        by_table.setdefault(c["table_name"], []).append(c)
+    return [
+        _table(tables, name).agg(F.array(*[
+            F.struct(
+                F.lit(c["check_id"]).cast("bigint").alias("check_id"),
+                F.lit(name).alias("table_name"),
+                F.lit(c["column_name"]).alias("column_name"),
+                F.count_if(F.col(c["column_name"]).isNull()).alias("failures"),
+            )
+            for c in group
+        ]).alias("_counts")).select(F.inline("_counts"))
+        for name, group in by_table.items()
+    ]
+
+
 def check_not_null(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared not-null check: failures is the number of NULL rows."""
     spark = checks.sparkSession
-    parts = [
-        _table(tables, c["table_name"]).agg(F.count_if(F.col(c["column_name"]).isNull()).alias("failures")).select(
-            F.lit(c["check_id"]).cast("bigint").alias("check_id"),
-            F.lit(c["table_name"]).alias("table_name"),
-            F.lit(c["column_name"]).alias("column_name"),
-            "failures",
-        )
-        for c in _declared(checks, NOT_NULL)
-    ]
+    parts = _null_counts(_declared(checks, NOT_NULL), tables)
     empty = spark.createDataFrame([], "check_id bigint, table_name string, column_name string, failures bigint")
     return _union(parts, empty).withColumn("passed", F.col("failures") == 0)
 
@@ -111,14 +117,19 @@ def run_checks(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     more rows; relationships counts child rows whose value has no parent.
     """
     spark = checks.sparkSession
-    parts = []
-    for c in _declared(checks):
+    declared = _declared(checks)
+    null_counts = _null_counts([c for c in declared if c["check_name"] == NOT_NULL], tables)
+    parts = [
+        counts.select("check_id", "table_name", "column_name", F.lit(NOT_NULL).alias("check_name"), "failures")
+        for counts in null_counts
+    ]
+    for c in declared:
+        if c["check_name"] == NOT_NULL:
+            continue
         table = _table(tables, c["table_name"])
         column = c["column_name"]
         kind = c["check_name"]
-        if kind == NOT_NULL:
-            failures = table.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        elif kind == UNIQUE:
+        if kind == UNIQUE:
             failures = repeated_values(table, column).agg(F.count(F.lit(1)).alias("failures"))
         elif kind == RELATIONSHIPS:
             failures = orphan_values(table, column, _table(tables, c["to_table"]), c["to_column"]).agg(

@@ -166,22 +166,22 @@ def user_event_recency(events: DataFrame) -> DataFrame:
     return ranked.select("user_id", "recency_rank", "event_id", "event_ts", "campaign_id")
 
 
-def latest_copy_per_event(bronze: DataFrame) -> DataFrame:
-    """Bronze with one row per non-NULL event id: its last-loaded copy.
+def latest_copy_per_event(events: DataFrame) -> DataFrame:
+    """Raw or typed events with one row per non-NULL event id: its last-loaded copy.
 
     Rows with a NULL event id are all kept. The choice is a ``max_by`` on
     ``inserted_at`` inside a grouping, so map-side partial aggregation folds a
     heavily repeated id down to one row per task before the shuffle.
     """
-    cols = bronze.columns
+    cols = events.columns
     latest = (
-        bronze.where(F.col("event_id").isNotNull())
+        events.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.max_by(F.struct(*[c for c in cols if c != "event_id"]), F.col("inserted_at")).alias("_row"))
         .select("event_id", "_row.*")
         .select(*cols)
     )
-    return latest.unionByName(bronze.where(F.col("event_id").isNull()))
+    return latest.unionByName(events.where(F.col("event_id").isNull()))
 
 
 def duplicate_event_loads(bronze: DataFrame) -> DataFrame:
@@ -189,8 +189,9 @@ def duplicate_event_loads(bronze: DataFrame) -> DataFrame:
 
     Whole rows are grouped first (NULLs equal), then ids: both steps are
     partial aggregations, so a heavily copied id never sits whole in one task.
+    Payloads are compared by their SHA-256 digest, so their text isn't shuffled.
     """
-    cols = bronze.columns
+    cols = [F.unhex(F.sha2("payload", 256)).alias("payload") if c == "payload" else F.col(c) for c in bronze.columns]
     per_row = (
         bronze.where(F.col("event_id").isNotNull())
         .groupBy(*cols)
