@@ -6,8 +6,11 @@ import html
 import re
 from dataclasses import dataclass
 
-# Elements whose content is never text of the page.
-_HIDDEN = "script style noscript template head title svg math iframe object canvas select textarea button".split()
+# Elements whose content is never text of the page. That of the first ones has no tags: it runs to their end tag, or to the
+# end of the page.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in "script style title textarea iframe".split()}
+_HIDDEN = set("noscript template svg math object canvas select button".split())
+_DRAWN = {"svg", "math"}  # "/>" ends these, and any element inside them
 # Elements that stay within a block of text.
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -18,9 +21,15 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _CONTAINERS = set("ul ol dl table body article main section div aside nav header footer form blockquote".split())
 
+# Elements that hold the page's own text: a hidden element without an end tag hides nothing from there on.
+_FLOW = _CONTAINERS | set(
+    "body p div h1 h2 h3 h4 h5 h6 li dt dd thead tbody tfoot tr td th caption pre hr figure figcaption details summary fieldset address center hgroup".split()
+)
+
+# Quotes count only behind an equals sign: elsewhere they are part of a name.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"'=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|[=\"'])*+)>|<[!?][^>]*>|[^<]+|<",
+    re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -35,12 +44,51 @@ class Block:
     linked: int
 
 
+def _tokens(page: str) -> tuple[list[re.Match], dict[int, int]]:
+    """The tags, texts and comments of a page, and for each hidden element with an end the places of its tags in that list."""
+    found: list[re.Match] = []
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {name: [] for name in _HIDDEN}
+    at, drawn = 0, False
+    while at < len(page):
+        token = _TOKEN.match(page, at)
+        at = token.end()
+        found.append(token)
+        if token[2] is None:
+            continue
+        name, last = token[2].lower(), len(found) - 1
+        if name in _RAW:
+            if not token[1] and not (drawn and token[3].endswith("/")):
+                end = _RAW[name].search(page, at)
+                at = end.end() if end else len(page)
+        elif name in _HIDDEN:
+            if token[1]:
+                if started[name]:
+                    ends[started[name].pop()] = last
+            elif name in _DRAWN and token[3].endswith("/"):
+                ends[last] = last
+            else:
+                started[name].append(last)
+            if name in _DRAWN:
+                drawn = any(started[x] for x in _DRAWN)
+        elif name in _FLOW:
+            drawn = False
+        elif name == "foreignobject" and token[1]:
+            drawn = True
+    return found, ends
+
+
 def blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Unclosed and stray tags are put up with."""
+    """The non-empty blocks of a page in order. Unclosed and stray tags are put up with.
+
+    A hidden element without an end tag hides what stands before the next element with text of the page, or before the
+    end of the element around it.
+    """
     out: list[Block] = []
     stack: list[tuple[str, list[str]]] = []
     parts: list[str] = []
     linked, links = 0, 0
+    unclosed, inner = "", 0  # the hidden element without an end tag that is open, and how many inline ones are open in it
 
     def end_block() -> None:
         nonlocal linked
@@ -58,32 +106,48 @@ def blocks(page: str) -> list[Block]:
             if stack[i][0] in within:
                 return
 
-    for token in _TOKEN.finditer(page):
-        if token[3] is None:
-            if token[0][0] != "<" or token[0] == "<":
+    tokens, ends = _tokens(page)
+    at = -1
+    while (at := at + 1) < len(tokens):
+        token = tokens[at]
+        if token[2] is None:
+            if not unclosed and (token[0][0] != "<" or token[0] == "<"):
                 text = html.unescape(token[0])
                 parts.append(text)
                 linked += len(text) if links else 0
-            elif token[1]:
-                parts.append(" ")
             continue
-        name = token[3].lower()
+        name = token[2].lower()
+        if name in _RAW or name in _HIDDEN:
+            parts.append(" ")
+            if name in _HIDDEN and not token[1]:
+                if at in ends:
+                    at = ends[at]
+                else:
+                    unclosed, inner = name, 0
+            continue
         if name in _INLINE:
             if name == "a":
-                links = 0 if token[2] else 1
+                links = 0 if token[1] else 1
             elif name == "br":
                 parts.append(" ")
+            if unclosed:
+                inner += 0 if name in _EMPTY else -1 if token[1] else 1
+                if inner < 0 or (unclosed in _DRAWN and name != "a"):
+                    unclosed = ""
+            continue
+        if unclosed and not (any(name == x for x, _ in stack) if token[1] else name in _FLOW):
             continue
+        unclosed = ""
         end_block()
         links = 0
-        if token[2]:
+        if token[1]:
             close((name,), set())
         else:
             close(("p",), _CONTAINERS)
             if name in _ENDS:
                 close(_ENDS[name], _CONTAINERS - {name})
-            if name not in _EMPTY and not token[4].endswith("/"):
-                named = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).lower()
+            if name not in _EMPTY and name != "head" and not token[3].endswith("/"):
+                named = " ".join(a or b or c for a, b, c in _NAMES.findall(token[3])).lower()
                 stack.append((name, [f"<{name}>", *_WORD.findall(named)]))
     end_block()
     return out

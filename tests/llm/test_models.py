@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm.html_blocks import blocks
 from shoplake.llm.main_text import block_labeller, made_up_page, main_text, vectors
 from shoplake.llm.lstm import padded, predict
 from shoplake.llm.nearest import top_k
@@ -28,6 +29,27 @@ def test_page_text(spark):
     assert (rows[1].n_chars, rows[2].text, rows[3].n_chars, len(rows)) == (len(rows[1].text), "", 0, 4)
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<head><title>T</title><meta charset=x><body><p>One<p>Two", ["One", "Two"]),
+        ("<head><title>T</title><noscript><link></noscript><p>One</p>", ["One"]),
+        ("<head><noscript><link><body><p>One</p>", ["One"]),
+        ("<p>One <svg viewBox='0 0 1 1'/> two</p><p>Three</p><svg><text>no</text></svg>", ["One two", "Three"]),
+        ("<svg><title/><style/><path/></svg><math/><p>One</p>", ["One"]),
+        *((f"<article><p>One <{x}>no</p><p>Two</p></article><p>Three</p>", ["One", "Two", "Three"]) for x in "button select object canvas template noscript svg math".split()),
+        *((f"<div><{x}>no<p>One</p></div><{x}><p>no</p></{x}><p>Two", ["One", "Two"]) for x in "button select object canvas template noscript svg math".split()),
+        ("<div><select><option>no<option>no</div><p>One</p>", ["One"]),
+        ("<p><span><svg><path></span> One</p>", ["One"]),
+        ("<p>One</p><!--><p>Two</p><!-- no --><p>Three</p>", ["One", "Two", "Three"]),
+        ("<script data-a='it's'>no</script><p>One</p><button title='a > b'>no</button><p>Two</p>", ["One", "Two"]),
+        ("<p>One</p><textarea><p>no</p></textarea ><p>Two</p><script>no<p>no</p>", ["One", "Two"]),
+    ],
+)
+def test_hidden_elements_hide_no_other_text(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
 def test_blocks_of_unseen_layouts():
     random = np.random.default_rng(77)
     right = []
