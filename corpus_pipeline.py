@@ -18,9 +18,15 @@ from shoplake.llm.storage import small_batches, stored
 from shoplake.llm.toxicity import with_toxicity
 
 
+def _own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all but doc_id and text that no operator uses for the columns it adds."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"_column_{i}" for i, c in enumerate(docs.columns)))
+
+
 def _same_columns(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs``, and the length of the new text where documents carry one."""
-    out = changed.select(docs.columns)
+    """``changed``, made from ``_own_names(docs)``, with the columns of ``docs``, and the length of the new text where
+    documents carry one."""
+    out = changed.select(_own_names(docs).columns).toDF(*docs.columns)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
@@ -32,7 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one; one that had text and has none left goes."""
-    changed = without_repeated_lines(docs)
+    changed = without_repeated_lines(_own_names(docs))
     return _same_columns(docs, changed.where("n_removed = 0 or trim(text) <> ''"))
 
 
@@ -49,7 +55,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A cut can leave part of a character at the end of a passage; such bytes go with it.
     """
     small_batches(spark)
-    changed = without_repeats(docs)
+    changed = without_repeats(_own_names(docs))
     text = F.when(changed["n_removed"] > 0, whole_characters(F.col("kept"))).otherwise(changed["text"])
     return _same_columns(docs, changed.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''"))
 
