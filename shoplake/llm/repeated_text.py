@@ -43,7 +43,7 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(offsets, rows[:, 2], side="right") - 1
                 yield _units(batch.column(0).take(pa.array(text + begin)), rows[:, 2] - offsets[text], rows)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _UNITS)
+    return docs.select("doc", "text").mapInArrow(cut, _UNITS)
 
 
 def _spans(units: DataFrame) -> DataFrame:
@@ -69,8 +69,7 @@ def _cut_again(docs: DataFrame, units: DataFrame, cutter: Cutter, length: int) -
                 unit = np.searchsorted(own, rows[:, 2], side="right") - 1
                 yield _units(part.column(0).take(pa.array(text[unit])), rows[:, 2] - own[unit] + start[unit], rows)
 
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    return texts.join(_spans(units), "doc").select("doc", "text", "spans").mapInArrow(cut, _UNITS)
+    return docs.join(_spans(units), "doc").select("doc", "text", "spans").mapInArrow(cut, _UNITS)
 
 
 def _settle(units: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -99,8 +98,8 @@ def _remove(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document with repeated text: doc, and spans (start, n) of n neighbouring strings of ``length`` bytes that
-    each occur somewhere else too."""
+    """Per row of ``docs`` (doc, text) with repeated text: doc, and spans (start, n) of n neighbouring strings of
+    ``length`` bytes that each occur somewhere else too. No two rows may share a doc, and none may lack one."""
     again, rest = _settle(stored(_parse(docs, length), "phrases"), "phrases")
     found = again
     for cutter in (blocks, strings):
@@ -113,8 +112,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` (doc_id, text, ...) with n_bytes, n_removed, n_spans and kept, the bytes that are left of the text.
 
     Removes every byte that a string of ``length`` bytes covers which also starts somewhere else, in the same or in
-    another document; strings are judged on the given texts. A null text counts as empty. Rows that repeat an id
-    share their spans, and a row without an id keeps its text.
+    another document; strings are judged on the given texts. A null text counts as empty. Every row is a document of
+    its own, whether its id is null, repeated or neither.
     """
 
     @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
@@ -132,9 +131,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = repeated_spans(docs, length).select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
-    both = docs.join(spans, docs["doc_id"] == spans["_doc"], "left").withColumn("_done", remove("text", "_spans"))
-    return both.select(*(docs[c] for c in docs.columns), "_done.*")
+    # Stored, because the numbers could differ if the rows were read again.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    spans = repeated_spans(rows.select(F.col("_row").alias("doc"), "text"), length).toDF("_doc", "_spans")
+    both = rows.join(spans, rows["_row"] == spans["_doc"], "left").withColumn("_done", remove("text", "_spans"))
+    return both.select(*(rows[c] for c in docs.columns), "_done.*")
 
 
 def whole_characters(kept: Column) -> Column:

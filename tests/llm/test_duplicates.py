@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm.components import components
 from shoplake.llm.exact_copies import exact_copies, misra_gries
@@ -82,6 +83,13 @@ def test_repeated_passages(spark):
         assert rows[i].kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_repeated_passages_without_unique_ids(spark):
+    result = lambda docs: sorted(tuple(r)[1:] for r in repeats_report(docs).collect())
+    docs = table(spark)
+    ids = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)  # null, 1 or 2
+    assert result(docs.withColumn("doc_id", ids)) == result(docs)
+
+
 def test_empty_tables(spark):
     empty = table(spark, []).limit(0)
     for operator in (exact_copies, near_duplicates, without_repeated_lines, without_repeats):
