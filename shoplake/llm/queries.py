@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.exact_copies import exact_copies
+from shoplake.llm.fingerprints import similar_fingerprints
 from shoplake.llm.main_text import main_text
 from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.nearest import top_k
@@ -77,3 +78,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
     return token_digests(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of those with nearly the same one."""
+    return similar_fingerprints(_table(spark, data_dir, "documents"))
