@@ -26,7 +26,7 @@ from shoplake.plans.tables import (
 )
 from shoplake.session import new_run_dir, prepare_session
 from shoplake.sources import landing
-from shoplake.sources.bronze import write_bronze_batch
+from shoplake.sources.bronze import append_load, new_load
 from shoplake.sources.tables import TableStore
 
 
@@ -303,8 +303,8 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed line into a fresh bronze table and return the appended rows."""
     store = new_store(spark, "bronze_load")
-    rows = landing.bronze_rows(landing_lines(spark, data_dir))
-    return write_bronze_batch(store, rows, "full")
+    load = new_load()
+    return append_load(store, landing.bronze_rows(landing_lines(spark, data_dir), load.loaded_at), load)
 
 
 def bad_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ CHECKS_LAYER = "quality"
 CHECK_RESULTS = "check_results"
 
 
-def read_table(store: TableStore, spec: TableSpec, merge_schema: bool = True) -> DataFrame:
-    return store.read(spec.layer, spec.name, spec.columns, merge_schema=merge_schema)
+def read_table(store: TableStore, spec: TableSpec) -> DataFrame:
+    return store.read(spec.layer, spec.name, spec.columns)
 
 
 def write_table(store: TableStore, spec: TableSpec, df: DataFrame) -> DataFrame:

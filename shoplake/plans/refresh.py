@@ -41,7 +41,7 @@ from shoplake.plans.tables import (
     REVENUE_DAILY,
     TableSpec,
 )
-from shoplake.sources.bronze import ingest_new_files, read_bronze
+from shoplake.sources.bronze import ingest_folder, ingest_new_files, read_bronze
 from shoplake.sources.tables import TableStore
 
 LAYERS = ("silver", "gold")
@@ -66,13 +66,11 @@ def in_window(df: DataFrame, cutoff: dt.datetime, ts: str = "event_ts", partitio
 
 
 def refresh_fact(store: TableStore, spec: TableSpec, bronze: DataFrame, cutoff: dt.datetime,
-                 model: Callable[[DataFrame], DataFrame], null_safe: bool = False,
-                 merge_schema: bool = True) -> DataFrame:
+                 model: Callable[[DataFrame], DataFrame], null_safe: bool = False) -> DataFrame:
     """Recompute the window from bronze and replace the fact's rows by its key."""
     batch = model(in_window(bronze, cutoff))
-    store.replace_rows_by_partition(batch, spec.layer, spec.name, spec.replace_key, spec.partition_by,
-                                    spec.columns, null_safe=null_safe, merge_schema=merge_schema)
-    return read_table(store, spec, merge_schema=merge_schema)
+    store.replace_rows_by_partition(batch, spec.layer, spec.name, spec.replace_key, spec.columns, null_safe)
+    return read_table(store, spec)
 
 
 def refresh_active_keys(store: TableStore, spec: TableSpec, fact: DataFrame, cutoff: dt.datetime,
@@ -84,6 +82,22 @@ def refresh_active_keys(store: TableStore, spec: TableSpec, fact: DataFrame, cut
     store.replace_rows(batch, spec.layer, spec.name, spec.replace_key, spec.columns)
 
 
+def refresh_late_history(store: TableStore, spec: TableSpec, bronze: DataFrame, cutoff: dt.datetime, loaded_since: dt.datetime,
+                         model: Callable[[DataFrame], DataFrame]) -> None:
+    """Recompute the keys that the raw table has news of, also where the news is older than the window.
+
+    These are the keys with an event in the window, and those with a row loaded
+    at or after ``loaded_since``, the time of the last refresh, whatever its
+    event time. Their rows come from their whole history in the raw table, so
+    they equal a full build; the rows of other keys stay as they are. The
+    facts are not touched.
+    """
+    key = spec.replace_key[0]
+    news = (F.col("event_ts") >= ntz_literal(cutoff)) | (F.col("inserted_at") >= ntz_literal(loaded_since))
+    changed = bronze.where(F.col(key).isNotNull() & news).select(key).distinct()
+    store.replace_rows(model(silver.fct_events(bronze.join(changed, key, "left_semi"))), spec.layer, spec.name, spec.replace_key, spec.columns)
+
+
 def refresh_facts(store: TableStore, bronze: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     events = refresh_fact(store, FCT_EVENTS, bronze, cutoff, silver.fct_events)
     items = refresh_fact(store, FCT_EVENT_ITEMS, bronze, cutoff, silver.fct_event_items)
@@ -148,18 +162,18 @@ def fct_events_with_coupon(bronze: DataFrame) -> DataFrame:
     return silver.fct_events(bronze, extra={"has_coupon": has_coupon(bronze)})
 
 
-def refresh_all(store: TableStore, lines: DataFrame, as_of: dt.date | str, checks: DataFrame | None = None,
+def refresh_all(store: TableStore, landing: DataFrame | str, as_of: dt.date | str, checks: DataFrame | None = None,
                 layers=LAYERS, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The scheduled run: load new landing files into bronze, refresh silver then
     gold for ``as_of``, then run the checks.
 
-    ``lines`` holds the landing area's (file_path, line) rows. ``as_of`` is
+    ``landing`` is the landing folder, or its (file_path, line) rows. ``as_of`` is
     resolved once here. A rerun after a stop loads no file twice and reaches
     the same tables, because each step replaces by key. Returns each table's
     row count, bronze included.
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    ingest_new_files(store, lines, loaded_at)
+    (ingest_folder if isinstance(landing, str) else ingest_new_files)(store, landing, loaded_at)
     bronze = read_bronze(store)
     refresh(store, bronze, as_of, layers)
     if checks is not None:
