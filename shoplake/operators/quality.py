@@ -2,9 +2,11 @@
 
 Checks are declared as rows of a small control table (check_id, table_name,
 column_name, check_name, to_table, to_column). The declarations are read on
-the driver -- they are configuration, not data -- and each becomes one
-aggregate over its table; all of them are unioned into one result, so one
-Spark job runs every check. Checks report; they never block or undo writes.
+the driver -- they are configuration, not data. Each table is read once for
+all its not-null checks and once for all its keys: every row gives the values
+that some check looks at, and one count per check and value, summed in each
+task before the shuffle, tells repeated values and values without a parent.
+Checks report; they never block or undo writes.
 """
 
 from __future__ import annotations
@@ -19,31 +21,6 @@ UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
 
 
-def repeated_values(table: DataFrame, column: str) -> DataFrame:
-    """Each non-NULL value held by two or more rows, as text, with its count."""
-    return (
-        table.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-
-
-def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Non-NULL child values, as text, that equal no parent key, with their row counts.
-
-    Child rows are counted per value before the anti-join, so the join sees
-    one row per distinct value.
-    """
-    values = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("child_rows"))
-    )
-    keys = parent.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("value")).distinct()
-    return values.join(keys, "value", "left_anti")
-
-
 def _declared(checks: DataFrame, name: str | None = None) -> list:
     rows = checks.where(F.col("check_name") == name) if name else checks
     return sorted(rows.collect(), key=lambda r: r["check_id"])
@@ -78,6 +55,26 @@ def _null_counts(declared: list, tables: dict[str, DataFrame]) -> list[DataFrame
     ]
 
 
+def _key_counts(declared: list, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """check_id, value (as text), rows that hold it, and whether the parent table has it, for unique and relationship checks."""
+    looked_at: dict[str, list] = {}
+
+    def look(table: str, column: str, check_id: int, counts: int) -> None:
+        value = F.struct(F.lit(check_id).cast("bigint").alias("check_id"), F.col(column).cast("string").alias("value"), F.lit(counts).alias("counts"))
+        looked_at.setdefault(table, []).append(value)
+
+    for c in declared:
+        if c["check_name"] in (UNIQUE, RELATIONSHIPS):
+            look(c["table_name"], c["column_name"], c["check_id"], 1)
+            if c["check_name"] == RELATIONSHIPS:
+                look(c["to_table"], c["to_column"], c["check_id"], 0)
+    parts = [_table(tables, name).select(F.inline(F.array(*values))) for name, values in looked_at.items()]
+    if not parts:
+        return None
+    return reduce(DataFrame.unionByName, parts).where("value is not null").groupBy("check_id", "value").agg(
+        F.sum("counts").alias("rows"), (F.min("counts") == 0).alias("has_parent"))
+
+
 def check_not_null(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared not-null check: failures is the number of NULL rows."""
     spark = checks.sparkSession
@@ -88,26 +85,18 @@ def check_not_null(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
 
 def check_unique(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared unique check and repeated non-NULL value."""
-    spark = checks.sparkSession
-    parts = [
-        repeated_values(_table(tables, c["table_name"]), c["column_name"]).select(
-            F.lit(c["check_id"]).cast("bigint").alias("check_id"), "value", "occurrences"
-        )
-        for c in _declared(checks, UNIQUE)
-    ]
-    return _union(parts, spark.createDataFrame([], "check_id bigint, value string, occurrences bigint"))
+    counts = _key_counts(_declared(checks, UNIQUE), tables)
+    if counts is None:
+        return checks.sparkSession.createDataFrame([], "check_id bigint, value string, occurrences bigint")
+    return counts.where(F.col("rows") > 1).select("check_id", "value", F.col("rows").alias("occurrences"))
 
 
 def check_relationships(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared relationship check and child value without a parent."""
-    spark = checks.sparkSession
-    parts = [
-        orphan_values(
-            _table(tables, c["table_name"]), c["column_name"], _table(tables, c["to_table"]), c["to_column"]
-        ).select(F.lit(c["check_id"]).cast("bigint").alias("check_id"), "value", "child_rows")
-        for c in _declared(checks, RELATIONSHIPS)
-    ]
-    return _union(parts, spark.createDataFrame([], "check_id bigint, value string, child_rows bigint"))
+    counts = _key_counts(_declared(checks, RELATIONSHIPS), tables)
+    if counts is None:
+        return checks.sparkSession.createDataFrame([], "check_id bigint, value string, child_rows bigint")
+    return counts.where(~F.col("has_parent")).select("check_id", "value", F.col("rows").alias("child_rows"))
 
 
 def run_checks(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -118,35 +107,18 @@ def run_checks(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """
     spark = checks.sparkSession
     declared = _declared(checks)
-    null_counts = _null_counts([c for c in declared if c["check_name"] == NOT_NULL], tables)
-    parts = [
-        counts.select("check_id", "table_name", "column_name", F.lit(NOT_NULL).alias("check_name"), "failures")
-        for counts in null_counts
-    ]
     for c in declared:
-        if c["check_name"] == NOT_NULL:
-            continue
-        table = _table(tables, c["table_name"])
-        column = c["column_name"]
-        kind = c["check_name"]
-        if kind == UNIQUE:
-            failures = repeated_values(table, column).agg(F.count(F.lit(1)).alias("failures"))
-        elif kind == RELATIONSHIPS:
-            failures = orphan_values(table, column, _table(tables, c["to_table"]), c["to_column"]).agg(
-                F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("failures")
-            )
-        else:
-            raise ValueError(f"unknown check {kind!r} in check {c['check_id']}")
-        parts.append(
-            failures.select(
-                F.lit(c["check_id"]).cast("bigint").alias("check_id"),
-                F.lit(c["table_name"]).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(kind).alias("check_name"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
-    empty = spark.createDataFrame(
-        [], "check_id bigint, table_name string, column_name string, check_name string, failures bigint"
-    )
-    return _union(parts, empty).withColumn("passed", F.col("failures") == 0)
+        if c["check_name"] not in (NOT_NULL, UNIQUE, RELATIONSHIPS):
+            raise ValueError(f"unknown check {c['check_name']!r} in check {c['check_id']}")
+    found = _union([x.select("check_id", "failures") for x in _null_counts([c for c in declared if c["check_name"] == NOT_NULL], tables)],
+                   spark.createDataFrame([], "check_id bigint, failures bigint"))
+    counts = _key_counts(declared, tables)
+    if counts is not None:
+        named = counts.join(F.broadcast(checks.select("check_id", "check_name")), "check_id")
+        failures = F.when(F.col("check_name") == UNIQUE, (F.col("rows") > 1).cast("bigint")).when(~F.col("has_parent"), F.col("rows")).otherwise(0)
+        found = found.union(named.groupBy("check_id").agg(F.sum(failures).cast("bigint")))
+    # A check on a table without values has no count.
+    return checks.join(found, "check_id", "left").select(
+        F.col("check_id").cast("bigint").alias("check_id"), "table_name", "column_name", "check_name",
+        F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures"),
+    ).withColumn("passed", F.col("failures") == 0)
