@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm import near_duplicates as module
 from shoplake.llm.components import components
 from shoplake.llm.exact_copies import exact_copies, misra_gries
 from shoplake.llm.near_duplicates import near_duplicates
@@ -40,8 +42,11 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "crowd", "leaders"), [(3, 85, 32, 2), (5, 80, 32, 2), (3, 85, 1, 0), (5, 80, 3, 0)])
+def test_near_duplicates(spark, monkeypatch, words, percent, crowd, leaders):
+    monkeypatch.setattr(module, "CROWD", crowd)
+    monkeypatch.setattr(module, "BLOCK", 4 * crowd)
+    monkeypatch.setattr(module, "LEADER_ROUNDS", leaders)
     sets = {}
     for i, text in DOCS:
         w = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -56,6 +61,20 @@ def test_near_duplicates(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_marked_documents(spark):
+    docs, ids = spark.range(100_000).toDF("doc_id"), spark.range(0, 100_000, 10).toDF("doc_id")
+    found = {r.doc_id for r in module._marked(docs, ids).collect()}
+    assert found >= set(range(0, 100_000, 10)) and len(found) < 10_500
+
+
+def test_shared_shingles(monkeypatch):
+    monkeypatch.setattr(module, "COLUMNS", 7)
+    random = np.random.default_rng(4)
+    sets = [np.unique(random.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 30, 30, 60, 3)]
+    common = module.shared_shingles(sets)
+    assert all(common[i, j] == len(np.intersect1d(a, b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
 def test_similar_lines(spark):
     seen, expected = [], {}
     for i, text in DOCS:
