@@ -41,8 +41,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete the folders that ``stored`` has listed in ``made``, once nothing reads them any more."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str, made: list[str] | None = None) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back. The folder's path is added to ``made``.
 
     The result no longer depends on executors that computed it, and steps that
     use it several times read the same rows instead of computing them again.
@@ -50,6 +57,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path, before = new_run_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP, None)
+    if made is not None:
+        made.append(path)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.option("compression", "zstd").parquet(path)
