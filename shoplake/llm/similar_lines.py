@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import discard, stored
 
-FREQUENT, BUCKETS_LOG2 = 32768, 17  # words whose frequency orders them, and places to keep it: sizes fixed for any corpus
+BUCKETS_LOG2 = 17  # places to keep how frequent words are, for any corpus
 
 SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 SHARED = 3  # words of their prefixes that similar lines share at least
@@ -28,14 +28,14 @@ def _words(line: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """How frequent words are, by the leading bits of their hash: 0 for all but the ``FREQUENT`` most frequent words,
-    which have the logarithm of their count."""
+    """How frequent words are, by the leading bits of their hash: the logarithm of the largest count among the words
+    that share them."""
     # The outer form of explode: the other one evaluates its argument once more, to leave out empty arrays.
     words = docs.select(F.explode_outer(F.split(F.lower("text"), SPACE)).alias("word")).where("word <> ''")
-    top = words.select(F.xxhash64("word").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
+    counts = words.select(F.xxhash64("word").alias("word")).groupBy("word").count()
     bucket = F.shiftrightunsigned("word", 64 - BUCKETS_LOG2)
     classes = [0] * (1 << BUCKETS_LOG2)
-    for row in top.groupBy(bucket.alias("bucket")).agg(F.max("count").alias("n")).collect():  # FREQUENT rows at most
+    for row in counts.groupBy(bucket.alias("bucket")).agg(F.max("count").alias("n")).collect():  # one row for each place
         classes[row.bucket] = row.n.bit_length()
     return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
@@ -52,12 +52,12 @@ def _overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.ceil((size_a + size_b) * percent / (100 + percent) - 1e-9)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int, made: list[str]) -> DataFrame:
     """The later lines (doc, line) of the pairs (a, b) of lines whose word sets are similar enough."""
     wanted = pairs.select("a.*").union(pairs.select("b.*")).distinct().groupBy("doc").agg(F.collect_list("line").alias("lines"))
     texts = docs.select(F.col("doc_id").alias("doc"), F.split("text", "\n").alias("all")).join(wanted, "doc")
     lines = texts.select("doc", "all", F.explode("lines").alias("line"))
-    full = stored(lines.select(F.struct("doc", "line").alias("at"), _ordered(F.get("all", "line"), rarity).alias("words")), "line-words")
+    full = stored(lines.select(F.struct("doc", "line").alias("at"), _ordered(F.get("all", "line"), rarity).alias("words")), "line-words", made)
     both = pairs.join(full.toDF("a", "words_a"), "a").join(full.toDF("b", "words_b"), "b")
     same = F.size(F.array_intersect("words_a", "words_b"))
     return both.where(same * 100 >= (F.size("words_a") + F.size("words_b") - same) * percent).select("b.*").distinct()
@@ -69,28 +69,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines are similar if ``percent`` of all words in either are in both. Earlier means a smaller doc_id, or a smaller
     line number in the same document; the earlier line may itself repeat another. Lines without words never count.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs, made = docs.select("doc_id", "text").where("doc_id is not null and text is not null"), []
     rarity = _rarity(docs)
     split = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
     worded = split.select("doc", "line", _ordered(F.col("text"), rarity).alias("words"))
     size = F.size("words")
     # Half as many bits do for the prefix: words that collide only add candidates.
     prefix = F.transform(F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + SHARED), lambda w: F.hash(w))
-    lines = stored(worded.select("doc", "line", size.alias("size"), F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines").where("size > 0")
+    lines = stored(worded.select("doc", "line", size.alias("size"), F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines", made).where("size > 0")
 
     # Equal lines have equal prefixes, so any of them serves.
     classes = lines.groupBy("h1", "h2").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "line")).alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
     firsts = classes.where("n > 1").select("h1", "h2", "at")
-    copies = stored(lines.select("h1", "h2", "doc", "line").join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("at")).select("doc", "line"), "line-copies")
+    copies = stored(lines.select("h1", "h2", "doc", "line").join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("at")).select("doc", "line"), "line-copies", made)
 
     # Lines of fewer words are similar only if they are equal.
     least = max(-(-percent // (100 - percent)), SHARED)
     index = classes.where(F.col("size") >= least).select("at.doc", "at.line", "size", F.posexplode_outer("prefix").alias("pos", "word"))
     entry = F.struct(F.struct("doc", "line").alias("at"), "size", "pos")
     earliest = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(entry).alias("x")).where("n > 1")
-    index = stored(index.select("word", entry.alias("y")).join(earliest.drop("n"), "word"), "line-index")
+    index = stored(index.select("word", entry.alias("y")).join(earliest.drop("n"), "word"), "line-index", made)
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Of lines x and y that share a word, the pairs (a, b) that share enough of them with room for the overlap."""
@@ -98,11 +98,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         fit = pairs.where((F.col("x.at") < F.col("y.at")) & (room >= _overlap(F.col("x.size"), F.col("y.size"), percent)))
         return fit.groupBy(F.col("x.at").alias("a"), F.col("y.at").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b")
 
-    nearest = stored(candidates(index), "line-pairs")
-    settled = stored(_confirmed(nearest, docs, rarity, percent), "similar-lines")
+    nearest = stored(candidates(index), "line-pairs", made)
+    settled = stored(_confirmed(nearest, docs, rarity, percent, made), "similar-lines", made)
     left = index.select("word", "y").join(settled.select(F.struct("doc", "line").alias("at")), F.col("y.at") == F.col("at"), "left_anti")
     rest = candidates(left.join(index.select("word", F.col("y").alias("x")), "word")).join(nearest, ["a", "b"], "left_anti")
-    return copies.union(settled).union(_confirmed(stored(rest, "line-pairs"), docs, rarity, percent)).distinct()
+    others = _confirmed(stored(rest, "line-pairs", made), docs, rarity, percent, made)
+    found = stored(copies.union(settled).union(others).distinct(), "repeated-lines")
+    discard(docs.sparkSession, made)
+    return found
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shoplake.session import stored
+from shoplake.session import discard, stored
 
-__all__ = ["small_batches", "stored"]
+__all__ = ["discard", "small_batches", "stored"]
 
 BATCH_ROWS, BATCH_BYTES = "1000", "8m"
 
