@@ -27,12 +27,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, or else the warehouse folder.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``; in local mode it can be left out for the warehouse folder.
 
     Jobs keep their tables, staging folders and stream checkpoints below it,
     so that every executor sees them and they outlive a lost executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
