@@ -1,12 +1,3 @@
-SELECT event_id, event_type, event_ts, CAST(event_ts AS DATE) AS event_date, user_id, session_id,
-       json_extract_string(payload, '$.campaign_id') AS campaign_id,
-       json_extract_string(payload, '$.currency') AS currency,
-       inserted_at,
-       CASE WHEN event_type = 'view_item' THEN 1 ELSE 0 END AS is_view_item,
-       CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END AS is_add_to_cart,
-       CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END AS is_purchase
-FROM (SELECT * FROM bronze_events WHERE event_id IS NULL
-      UNION ALL
-      SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY inserted_at DESC) AS rn
-        FROM bronze_events WHERE event_id IS NOT NULL) WHERE rn = 1)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY inserted_at DESC) AS rn FROM fct_events)
+WHERE event_id IS NULL OR rn = 1
