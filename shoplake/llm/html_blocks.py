@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 # Elements whose content is never text of the page. That of the first ones has no tags: it runs to their end tag, or to the
 # end of the page.
-_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in "script style title textarea iframe".split()}
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for name in "script style title textarea iframe".split()}
 _HIDDEN = set("noscript template svg math object canvas select button".split())
 _DRAWN = {"svg", "math"}  # "/>" ends these, and any element inside them
 # Elements that stay within a block of text.
@@ -26,18 +27,20 @@ _FLOW = _CONTAINERS | set(
     "body p div h1 h2 h3 h4 h5 h6 li dt dd thead tbody tfoot tr td th caption pre hr figure figcaption details summary fieldset address center hgroup".split()
 )
 
-# Quotes count only behind an equals sign: elsewhere they are part of a name.
+# Quotes count only behind an equals sign: elsewhere they are part of a name. A tag that never ends takes the rest of the page.
 _TOKEN = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"'=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|[=\"'])*+)>|<[!?][^>]*>|[^<]+|<",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"'=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|[=\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<",
     re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_DEPTH = 64  # elements around a block that its path tells of, from the innermost
 
 
 @dataclass
 class Block:
-    """Text with single spaces, the tags and names on the path to it, and how many of its characters are links."""
+    """Text with single spaces, the tags and names on the path to it (the innermost ones on a very deep path), and how
+    many of its characters are links."""
 
     text: str
     path: list[str]
@@ -86,6 +89,7 @@ def blocks(page: str) -> list[Block]:
     """
     out: list[Block] = []
     stack: list[tuple[str, list[str]]] = []
+    opened: Counter[str] = Counter()  # how often each element is on the stack
     parts: list[str] = []
     linked, links = 0, 0
     unclosed, inner = "", 0  # the hidden element without an end tag that is open, and how many inline ones are open in it
@@ -94,13 +98,16 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            out.append(Block(text, [x for _, names in stack for x in names], linked))
+            out.append(Block(text, [x for _, names in stack[-_DEPTH:] for x in names], linked))
         parts.clear()
         linked = 0
 
     def close(names: tuple[str, ...], within: set[str]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in names:
+                opened.subtract(name for name, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in within:
@@ -135,7 +142,7 @@ def blocks(page: str) -> list[Block]:
                 if inner < 0 or (unclosed in _DRAWN and name != "a"):
                     unclosed = ""
             continue
-        if unclosed and not (any(name == x for x, _ in stack) if token[1] else name in _FLOW):
+        if unclosed and not (opened[name] if token[1] else name in _FLOW):
             continue
         unclosed = ""
         end_block()
@@ -149,5 +156,6 @@ def blocks(page: str) -> list[Block]:
             if name not in _EMPTY and name != "head" and not token[3].endswith("/"):
                 named = " ".join(a or b or c for a, b, c in _NAMES.findall(token[3])).lower()
                 stack.append((name, [f"<{name}>", *_WORD.findall(named)]))
+                opened[name] += 1
     end_block()
     return out

@@ -15,7 +15,7 @@ def new_weights(width: int, seed: int) -> Weights:
         out[f"{way}x"] = random.normal(0, width**-0.5, (width, 4 * HIDDEN))
         out[f"{way}h"] = random.normal(0, HIDDEN**-0.5, (HIDDEN, 4 * HIDDEN))
         out[f"{way}0"] = np.repeat([0.0, 1.0, 0.0, 0.0], HIDDEN)  # the forget gates start open
-    return out
+    return {name: values.astype(np.float32) for name, values in out.items()}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -25,9 +25,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _run(x: np.ndarray, mask: np.ndarray, w: Weights, way: str, keep: list | None = None) -> np.ndarray:
     """Hidden states of one direction; ``x`` is (steps, sequences, width). Padding leaves the state as it is."""
     steps = range(len(x)) if way == "f" else range(len(x) - 1, -1, -1)
-    h = c = np.zeros((x.shape[1], HIDDEN))
+    h = c = np.zeros((x.shape[1], HIDDEN), x.dtype)
     inputs = x @ w[f"{way}x"] + w[f"{way}0"]
-    out = np.empty((*x.shape[:2], HIDDEN))
+    out = np.empty((*x.shape[:2], HIDDEN), x.dtype)
     for t in steps:
         gates = inputs[t] + h @ w[f"{way}h"]
         i, f, o = (_sigmoid(gates[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
@@ -51,12 +51,12 @@ def gradients(x: np.ndarray, mask: np.ndarray, labels: np.ndarray, w: Weights) -
     """Gradients of the mean log loss, by backpropagation through time."""
     kept: dict[str, list] = {"f": [], "b": []}
     both = np.concatenate([_run(x, mask, w, way, kept[way]) for way in "fb"], axis=2)
-    error = (_sigmoid(both @ w["out"] + w["bias"]) - labels) * mask / mask.sum()
+    error = (_sigmoid(both @ w["out"] + w["bias"]) - labels) * mask / int(mask.sum())
     out = {"out": np.einsum("tb,tbh->h", error, both), "bias": np.array([error.sum()])}
     for k, way in enumerate("fb"):
         from_above = error[:, :, None] * w["out"][k * HIDDEN : (k + 1) * HIDDEN]
-        dh = dc = np.zeros((x.shape[1], HIDDEN))
-        into_gates, into_h = np.zeros((*x.shape[:2], 4 * HIDDEN)), np.zeros_like(w[f"{way}h"])
+        dh = dc = np.zeros((x.shape[1], HIDDEN), x.dtype)
+        into_gates, into_h = np.zeros((*x.shape[:2], 4 * HIDDEN), x.dtype), np.zeros_like(w[f"{way}h"])
         for t, h, c, i, f, o, g, squashed, m in reversed(kept[way]):
             dh = dh + from_above[t]
             inner = np.where(m, dc + dh * o * (1 - squashed**2), 0)
@@ -74,11 +74,12 @@ def fit(sequences: list[np.ndarray], labels: list[np.ndarray], epochs: int = 10,
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     step = 0
     for _ in range(epochs):
-        order = random.permutation(len(sequences))
-        for at in range(0, len(order), batch):
+        # Sequences of like length go together, to save steps over padding.
+        order = sorted(random.permutation(len(sequences)), key=lambda i: len(sequences[i]))
+        for at in random.permutation(range(0, len(order), batch)):
             chosen = order[at : at + batch]
             x, mask = padded([sequences[i] for i in chosen])
-            y = np.zeros(mask.shape)
+            y = np.zeros(mask.shape, x.dtype)
             for k, i in enumerate(chosen):
                 y[: len(labels[i]), k] = labels[i]
             step += 1
@@ -91,7 +92,7 @@ def fit(sequences: list[np.ndarray], labels: list[np.ndarray], epochs: int = 10,
 
 def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sequences side by side as (steps, sequences, width), and which places are filled."""
-    x = np.zeros((max(map(len, sequences)), len(sequences), sequences[0].shape[1]))
+    x = np.zeros((max(map(len, sequences)), len(sequences), sequences[0].shape[1]), sequences[0].dtype)
     mask = np.zeros(x.shape[:2], dtype=bool)
     for k, sequence in enumerate(sequences):
         x[: len(sequence), k], mask[: len(sequence), k] = sequence, True

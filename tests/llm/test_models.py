@@ -1,5 +1,6 @@
 """Page text, toxicity, quality and vector search: held-out accuracy, plain versions of the rules, and odd rows."""
 
+import time
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm.html_blocks import blocks
-from shoplake.llm.main_text import block_labeller, made_up_page, main_text, vectors
+from shoplake.llm.main_text import article_texts, block_labeller, made_up_page, main_text, vectors
 from shoplake.llm.lstm import padded, predict
 from shoplake.llm.nearest import top_k
 from shoplake.llm.quality import quality_report
@@ -50,6 +51,42 @@ def test_hidden_elements_hide_no_other_text(page, texts):
     assert [b.text for b in blocks(page)] == texts
 
 
+# Parts of pages made up for the test; the labeller doesn't know all of their names.
+STORY = '<div class="{}"><h1>A title</h1>' + "".join(f"<p>Part {i} tells a long story about many ordinary things in words.</p>" for i in range(4)) + "</div>"
+POST, TOP = STORY.format("entry-content"), "<header><h2>My site</h2></header>"
+REST = "<aside><ul><li><a href=x>Old post</a><li><a href=x>Other post</a></ul></aside><footer>All rights</footer>"
+REPLIES = "<p>I think this is wrong and silly, and said so before.</p><p>Me too, thanks for this nice piece.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="single-post">{POST}</body>',
+        f'<body class="single-post">{TOP}{POST}{REST}</body>',
+        f'<body class="home has-sidebar no-comments">{TOP}<div id="page">{POST}</div>{REST}</body>',
+        f'<body>{TOP}<article>{POST}</article><section id="disqus_thread">{REPLIES}</section>{REST}',
+        f'<body>{TOP}<article>{POST}</article><div class="responses">{REPLIES}</div>{REST}',
+        f'<body>{POST}<div id="reactions">{REPLIES}</div>',
+        f'<body>{TOP}<article>{POST}</article><div class="commentlist">{REPLIES}</div>{REST}',
+        f'<body><div class="topnav"><a href=x>Home</a> <a href=y>News</a></div>{POST}{REST}',
+        f'<body><div class="css-1ab"><nav><a href=x>Home</a></nav><div class="css-9zz">{STORY.format("sc-bdf")}</div></div><footer>x</footer>',
+    ],
+)
+def test_text_of_ordinary_pages(page):
+    assert article_texts([page], block_labeller()) == [" ".join(b.text for b in blocks(POST))]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!x", '<a x="', "<div>a", "<h1>", "<script></script "])
+def test_long_malformed_pages_take_seconds(part):
+    begin = time.monotonic()
+    blocks(part * (1_000_000 // len(part)) + "</section>" * 50_000)
+    assert time.monotonic() - begin < 30
+
+
+def test_empty_table_of_pages(spark):
+    assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_blocks_of_unseen_layouts():
     random = np.random.default_rng(77)
     right = []
