@@ -1,8 +1,10 @@
 """Exact top-k search by inner product over all vectors of a table.
 
-Pivots chosen from a bounded sample divide the vectors into cells, the top level of a cover tree. For each cell of
-queries, cells of candidates that can't hold a better score than the queries already have from the sample are left
-out. The other pairs of cells are searched in tasks of bounded size, each with a dual-tree search.
+Pivots chosen from a bounded sample divide the vectors into cells, the top level of a cover tree. The first few of
+them, which lie farthest apart, divide the queries in the same way, into no more groups than their number asks for:
+each group that a cell of candidates is compared with takes a copy of its vectors. For each group of queries, cells of
+candidates that can't hold a better score than the queries already have from the sample are left out. The other pairs
+are searched in tasks of bounded size, each with a dual-tree search.
 """
 
 from __future__ import annotations
@@ -44,8 +46,9 @@ def _whole_numbers(vectors: DataFrame) -> DataFrame:
     return clean.dropDuplicates(["vec_id"]).mapInArrow(convert, "vec_id long, vector binary")
 
 
-def _in_cells(vectors: DataFrame, sample: pa.Table, pivots: np.ndarray, is_query: Column, k: int) -> DataFrame:
-    """Each vector's nearest pivot and distance; for queries also the kth best score within the sample."""
+def _in_cells(vectors: DataFrame, sample: pa.Table, pivots: np.ndarray, groups: int, k: int) -> DataFrame:
+    """Each vector's nearest pivot and distance; for queries also the nearest of the first ``groups`` pivots, the distance
+    to it, and the kth best score within the sample."""
     sample_ids, sampled = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +59,7 @@ def _in_cells(vectors: DataFrame, sample: pa.Table, pivots: np.ndarray, is_query
             near, width = np.pad(pivots, ((0, 0), (0, points.shape[1] - pivots.shape[1]))), points.shape[1]
             squares = (points**2).sum(axis=1)[:, None] - 2 * points @ near.T + (near**2).sum(axis=1)
             cell = squares.argmin(axis=1)
+            group = squares[:, :groups].argmin(axis=1)
             floors = np.full(len(points), -np.inf)
             asked = np.flatnonzero(queries)
             if len(asked) and len(sampled) > k:
@@ -63,12 +67,12 @@ def _in_cells(vectors: DataFrame, sample: pa.Table, pivots: np.ndarray, is_query
                 scores[sample_ids == batch.column(0).to_numpy()[asked][:, None]] = -np.inf
                 floors[asked] = np.partition(scores, -k, axis=1)[:, -k]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cell), pa.array(np.linalg.norm(points - near[cell], axis=1)), pa.array(floors)],
-                ["vec_id", "vector", "is_query", "cell", "distance", "floor"],
+                [*batch.columns, *(pa.array(x) for at in (cell, group) for x in (at, np.linalg.norm(points - near[at], axis=1))), pa.array(floors)],
+                ["vec_id", "vector", "is_query", "cell", "distance", "query_cell", "query_distance", "floor"],
             )
 
-    flagged = vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    return flagged.mapInArrow(assign, "vec_id long, vector binary, is_query boolean, cell long, distance double, floor double")
+    columns = "vec_id long, vector binary, is_query boolean, cell long, distance double, query_cell long, query_distance double, floor double"
+    return vectors.select("vec_id", "vector", "is_query").mapInArrow(assign, columns)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -80,30 +84,29 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     shorter ones count as zero. Of rows that repeat a vec_id one takes part. An empty table has no result.
     """
     spark = vectors.sparkSession
-    whole = stored(_whole_numbers(vectors), "vectors")
+    whole = stored(_whole_numbers(vectors), "vectors").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     points = _matrix(sample["vector"])
-    cells = min(PIVOTS, 1 + whole.count() // CELL)
+    size = whole.agg(F.count(F.lit(1)).alias("all"), F.count_if("is_query").alias("queries")).first()
+    cells = min(PIVOTS, 1 + size["all"] // CELL)
     pivots = points[farthest_first(points, cells)[0]] if len(points) else np.zeros((1, 1))
-    placed = stored(_in_cells(whole, sample, pivots, is_query, k), "cells")
-    asked = F.col("is_query")
-    stats = placed.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius"),
-        F.count_if(asked).alias("queries"), F.max(F.when(asked, F.col("distance"))).alias("reach"), F.min(F.when(asked, F.col("floor"))).alias("worst"),
-    ).collect()  # one row per pivot
+    placed = stored(_in_cells(whole, sample, pivots, min(cells, 1 + size["queries"] // QUERIES), k), "cells")
+    # One row per pivot each.
+    stats = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect()
+    asked = placed.where("is_query").groupBy("query_cell").agg(F.count(F.lit(1)).alias("n"), F.max("query_distance").alias("reach"), F.min("floor").alias("worst")).collect()
     pairs = [
-        (q.cell, 1 + q.queries // QUERIES, c.cell, 1 + c.n // CELL)
-        for q in stats if q.queries for c in stats
-        if bound(pivots[q.cell], q.reach, pivots[c.cell], c.radius) >= q.worst
+        (q.query_cell, 1 + q.n // QUERIES, c.cell, 1 + c.n // CELL)
+        for q in asked for c in stats
+        if bound(pivots[q.query_cell], q.reach, pivots[c.cell], c.radius) >= q.worst
     ]
     plan = spark.createDataFrame(pairs, "query_cell long, query_parts long, cell long, parts long")
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), parts)
     task = F.struct("query_cell", "query_part", "cell", "part").alias("task")
     # Each part of a cell goes to every part of the queries it is compared with, and the other way round.
-    candidates = placed.join(F.broadcast(plan), "cell").withColumn("part", spread(F.col("parts"))).withColumn(
+    candidates = placed.select("vec_id", "vector", "cell").join(F.broadcast(plan), "cell").withColumn("part", spread(F.col("parts"))).withColumn(
         "query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_parts") - 1))
     ).select(task, "vec_id", "vector")
-    queries = placed.where("is_query").withColumnRenamed("cell", "query_cell").join(F.broadcast(plan), "query_cell").withColumn(
+    queries = placed.where("is_query").select("vec_id", "vector", "query_cell", "floor").join(F.broadcast(plan), "query_cell").withColumn(
         "query_part", spread(F.col("query_parts"))
     ).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(task, F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "floor")
 

@@ -118,8 +118,10 @@ def test_scores_of_odd_rows(spark):
         assert len(scores) == table(spark).count() and all(0 <= s <= 1 for s in scores)
 
 
-@pytest.mark.parametrize("k", [1, 10])
-def test_top_k(spark, k):
+@pytest.mark.parametrize(("k", "cell", "queries"), [(1, 16384, 4096), (10, 16384, 4096), (3, 40, 2)])
+def test_top_k(spark, monkeypatch, k, cell, queries):
+    monkeypatch.setattr("shoplake.llm.nearest.CELL", cell)
+    monkeypatch.setattr("shoplake.llm.nearest.QUERIES", queries)
     random = np.random.default_rng(1)
     rows = [(i, random.normal(size=5).round(1).tolist()) for i in range(400)]
     rows += [(i, rows[i % 7][1]) for i in range(400, 450)]  # ties
@@ -130,3 +132,5 @@ def test_top_k(spark, k):
         best = sorted((-int(whole[query] @ v), i) for i, v in whole.items() if i != query)[:k]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
     assert len(found) == 5 * k
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert top_k(empty, F.col("vec_id") % 100 == 0, k).collect() == []
