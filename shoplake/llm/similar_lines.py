@@ -88,20 +88,25 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Lines of fewer words are similar only if they are equal.
     least = max(-(-percent // (100 - percent)), SHARED)
     index = classes.where(F.col("size") >= least).select("at.doc", "at.line", "size", F.posexplode_outer("prefix").alias("pos", "word"))
-    entry = F.struct(F.struct("doc", "line").alias("at"), "size", "pos")
-    earliest = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(entry).alias("x")).where("n > 1")
-    index = stored(index.select("word", entry.alias("y")).join(earliest.drop("n"), "word"), "line-index", made)
+    # Entries are shuffled as plain columns, which take about half the room of nested ones.
+    plain = ["doc", "line", "size", "pos"]
+    entry = lambda start: F.struct(F.struct(*(F.col(start + c).alias(c) for c in plain[:2])).alias("at"), *(F.col(start + c).alias(c) for c in plain[2:]))
+    earliest = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*plain)).alias("first")).where("n > 1")
+    index = stored(index.join(earliest.drop("n"), "word"), "line-index", made)
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Of lines x and y that share a word, the pairs (a, b) that share enough of them with room for the overlap."""
         room = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos")) + SHARED - 1
         fit = pairs.where((F.col("x.at") < F.col("y.at")) & (room >= _overlap(F.col("x.size"), F.col("y.size"), percent)))
-        return fit.groupBy(F.col("x.at").alias("a"), F.col("y.at").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b")
+        places = fit.select(F.col("x.at.doc").alias("a_doc"), F.col("x.at.line").alias("a_line"), F.col("y.at.doc").alias("b_doc"), F.col("y.at.line").alias("b_line"))
+        often = places.groupBy(places.columns).count().where(F.col("count") >= SHARED)
+        return often.select(*(F.struct(F.col(f"{c}_doc").alias("doc"), F.col(f"{c}_line").alias("line")).alias(c) for c in "ab"))
 
-    nearest = stored(candidates(index), "line-pairs", made)
+    nearest = stored(candidates(index.select(entry("first.").alias("x"), entry("").alias("y"))), "line-pairs", made)
     settled = stored(_confirmed(nearest, docs, rarity, percent, made), "similar-lines", made)
-    left = index.select("word", "y").join(settled.select(F.struct("doc", "line").alias("at")), F.col("y.at") == F.col("at"), "left_anti")
-    rest = candidates(left.join(index.select("word", F.col("y").alias("x")), "word")).join(nearest, ["a", "b"], "left_anti")
+    left = index.select("word", *plain).join(settled, ["doc", "line"], "left_anti")
+    both = left.join(index.select("word", *(F.col(c).alias(f"x_{c}") for c in plain)), "word")
+    rest = candidates(both.select(entry("x_").alias("x"), entry("").alias("y"))).join(nearest, ["a", "b"], "left_anti")
     others = _confirmed(stored(rest, "line-pairs", made), docs, rarity, percent, made)
     found = stored(copies.union(settled).union(others).distinct(), "repeated-lines")
     discard(docs.sparkSession, made)
