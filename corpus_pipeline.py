@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.packing import pack
 from shoplake.llm.queries import tokenizer_file
-from shoplake.llm.repeated_text import whole_characters, without_repeats
+from shoplake.llm.repeated_text import without_repeats
 from shoplake.llm.similar_lines import without_repeated_lines
 from shoplake.llm.storage import small_batches, stored
 from shoplake.llm.toxicity import with_toxicity
@@ -55,8 +55,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A cut can leave part of a character at the end of a passage; such bytes go with it.
     """
     small_batches(spark)
-    changed = without_repeats(_own_names(docs))
-    text = F.when(changed["n_removed"] > 0, whole_characters(F.col("kept"))).otherwise(changed["text"])
+    changed = without_repeats(_own_names(docs), as_text=True)
+    text = F.when(changed["n_removed"] > 0, changed["kept"]).otherwise(changed["text"])
     return _same_columns(docs, changed.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.hashing import slices, text_bytes
@@ -108,15 +108,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return _spans(found)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with n_bytes, n_removed, n_spans and kept, the bytes that are left of the text.
 
     Removes every byte that a string of ``length`` bytes covers which also starts somewhere else, in the same or in
     another document; strings are judged on the given texts. A null text counts as empty. Every row is a document of
     its own, whether its id is null, repeated or neither.
+
+    With ``as_text``, kept is a string, without the parts of characters that a cut has left.
     """
 
-    @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
+    @F.arrow_udf(f"struct<n_bytes: long, n_removed: long, n_spans: long, kept: {'string' if as_text else 'binary'}>")
     def remove(text: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for one, places in zip(text, spans):
@@ -126,28 +128,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept, runs = _remove(whole, start, start + n + length - 1)
             else:
                 kept, runs = whole, 0
-            rows.append((len(whole), len(whole) - len(kept), runs, kept))
+            rows.append((len(whole), len(whole) - len(kept), runs, kept.decode("utf-8", errors="ignore") if as_text else kept))
         columns = list(zip(*rows)) or [[]] * 4
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     # Stored, because the numbers could differ if the rows were read again.
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
     spans = repeated_spans(rows.select(F.col("_row").alias("doc"), "text"), length).toDF("_doc", "_spans")
-    both = rows.join(spans, rows["_row"] == spans["_doc"], "left").withColumn("_done", remove("text", "_spans"))
+    # Called nondeterministic so that a filter on the result doesn't make Spark compute it twice, in more workers.
+    done = remove.asNondeterministic()("text", "_spans")
+    both = rows.join(spans, rows["_row"] == spans["_doc"], "left").withColumn("_done", done)
     return both.select(*(rows[c] for c in docs.columns), "_done.*")
 
 
-def whole_characters(kept: Column) -> Column:
-    """Bytes as text, without the parts of characters that a cut has left."""
-
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", errors="ignore") for x in column.to_pylist()], pa.string())
-
-    return decode(kept)
-
-
 def repeats_report(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (separate removed stretches) and kept_sha256."""
     cleaned = without_repeats(docs.select("doc_id", "text"))
