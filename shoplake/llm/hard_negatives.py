@@ -21,16 +21,27 @@ from pyspark.sql import functions as F
 from shoplake.llm.storage import stored
 
 SCALE = 256
-BLOCK, ANCHORS = 4096, 1024  # vectors and anchors that meet in one task
+BLOCK, ANCHORS = 4096, 4096  # vectors and anchors that meet at a time
+TASKS = 4096  # at most, for all meetings of blocks
 DIMENSIONS = 8  # read between two looks at the candidates
 
 
+def packed(vector: np.ndarray) -> bytes:
+    """Whole numbers in two bytes each where they fit, else in eight; a first byte says which."""
+    small = bool((np.abs(vector) < 1 << 15).all())
+    return (b"\2" + vector.astype(np.int16).tobytes()) if small else (b"\10" + vector.tobytes())
+
+
+def unpacked(vector: bytes) -> np.ndarray:
+    return np.frombuffer(vector, np.int16 if vector[0] == 2 else np.int64, offset=1).astype(np.int64)
+
+
 def whole_numbers(vectors: DataFrame) -> DataFrame:
     """vec_id, label and floor(SCALE * x) of each component x, of the rows that have all of them."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.floor(np.array(x, dtype=float) * SCALE).astype(np.int64).tobytes() for x in batch.column(2).to_pylist()]
+            rows = [packed(np.floor(np.array(x, dtype=float) * SCALE).astype(np.int64)) for x in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], ["vec_id", "label", "vector"])
 
     usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -41,7 +52,7 @@ def whole_numbers(vectors: DataFrame) -> DataFrame:
 
 def matrix(rows: list[bytes]) -> np.ndarray:
     """Vectors as columns, one row for each dimension; shorter ones are filled with zeros."""
-    values = [np.frombuffer(x, np.int64) for x in rows]
+    values = [unpacked(x) for x in rows]
     out = np.zeros((max(map(len, values), default=0), len(values)), dtype=np.int64)
     for i, x in enumerate(values):
         out[: len(x), i] = x
@@ -131,7 +142,10 @@ def _scanned(vectors: DataFrame, anchors: DataFrame, n_vectors: int, n_anchors:
     blocks = _blocks(vectors, BLOCK, n_vectors, "vec_id, label, vector", "part").withColumnsRenamed({"label": "labels", "vector": "vectors"})
     asked = _blocks(anchors, ANCHORS, n_anchors, names, "group")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    both = blocks.withColumn("group", every(groups)).join(asked.withColumn("part", every(parts)), ["part", "group"])
+    # Every copy of a block goes to one task only. Spark judges the copies by the size of one of them, and would send
+    # all of them to all executors.
+    dealt = lambda copies: copies.repartition(min(parts * groups, TASKS), "part", "group")
+    both = dealt(blocks.withColumn("group", every(groups))).join(dealt(asked.withColumn("part", every(parts))).hint("merge"), ["part", "group"])
     fields = [x.split()[0] for x in names.split(", ")]
     types = [x.split()[0] for x in schema.split(", ")]
 
@@ -167,11 +181,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     least, most = percent
 
     def near(block: Block, anchor_id: int, label: int, anchor: bytes) -> list[tuple]:
-        return [(anchor_id, *x) for x in block.positives(anchor_id, label, np.frombuffer(anchor, np.int64), positives)]
+        return [(anchor_id, *x) for x in block.positives(anchor_id, label, unpacked(anchor), positives)]
 
     def between(block: Block, anchor_id: int, label: int, anchor: bytes, chosen: list[dict]) -> list[tuple]:
         ranges = [(-(-least * x["score"] // 100), most * x["score"] // 100) for x in chosen]
-        found = block.negatives(label, np.frombuffer(anchor, np.int64), ranges, negatives)
+        found = block.negatives(label, unpacked(anchor), ranges, negatives)
         return [(anchor_id, x["vec_id"], x["score"], *y) for x, some in zip(chosen, found) for y in some]
 
     names = "anchor_id, anchor_label, anchor"

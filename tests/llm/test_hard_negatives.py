@@ -41,3 +41,9 @@ def test_without_rows(spark):
     assert hard_negatives(empty, F.col("vec_id") % 10 == 0).count() == 0
     one = spark.createDataFrame([(1, 1, [1.0])], "vec_id long, label int, embedding array<float>")
     assert hard_negatives(one, F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_blocks_are_not_sent_to_all_executors(spark):
+    rows = [(i, i % 3, [float(i), 1.0]) for i in range(40)]
+    found = hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("vec_id") % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
