@@ -1,8 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly, with DataFrame operations only.
 
 This is an exact set-similarity join. The words of a line are ordered from the rarest to the most frequent, so two
-similar lines share ``SHARED`` words among their first few, the prefix. Lines that do are compared if their lengths
-and the places of those words leave enough room for the overlap, and their full word sets decide.
+similar lines share a word among their first few, the prefix. Lines that do are compared if the places of that word
+leave enough room for the overlap, and if sketches of the lines, 128 bits each, differ in no more bits than similar
+lines can differ in words. That settles nearly all pairs inside the join; the full word sets decide on the rest.
 
 Lines with equal word sets count once. Lines that share a word are first compared with the earliest of them only,
 which settles large groups of variants at one comparison each; the lines left over are compared with all earlier
@@ -11,7 +12,9 @@ ones that they share a word with.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.storage import discard, stored
@@ -19,7 +22,6 @@ from shoplake.llm.storage import discard, stored
 BUCKETS_LOG2 = 17  # places to keep how frequent words are, for any corpus
 
 SPACE = "[ \\t\\n\\x0B\\f\\r]+"
-SHARED = 3  # words of their prefixes that similar lines share at least
 
 
 def _words(line: Column) -> Column:
@@ -63,53 +65,77 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int,
     return both.where(same * 100 >= (F.size("words_a") + F.size("words_b") - same) * percent).select("b.*").distinct()
 
 
+def _sketch(words: Column) -> list[Column]:
+    """128 bits in two numbers: each word turns one of them over, so lines differ in at least as many words as bits."""
+    half = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1).cast("long"))
+    bit = lambda on, w: F.call_function("shiftleft", on, w.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+    zero = F.lit(0).cast("long")
+    return [
+        F.aggregate(words, zero, lambda bits, w: bits.bitwiseXOR(bit(half(w), w))),
+        F.aggregate(words, zero, lambda bits, w: bits.bitwiseXOR(bit(1 - half(w), w))),
+    ]
+
+
+def _close(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
+    """Whether lines that share a word can be similar: by the place of the word in them, and by their sketches."""
+    size_x, size_y = F.abs(x("size")), F.abs(y("size"))
+    needed = _overlap(size_x, size_y, percent)
+    room = F.least(size_x - x("pos"), size_y - y("pos"))
+    apart = F.bit_count(x("bits1").bitwiseXOR(y("bits1"))) + F.bit_count(x("bits2").bitwiseXOR(y("bits2")))
+    return (room >= needed) & (apart <= size_x + size_y - 2 * needed)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc and line (from 0) of every line of ``docs`` (doc_id, text) that is similar to an earlier one.
 
     Lines are similar if ``percent`` of all words in either are in both. Earlier means a smaller doc_id, or a smaller
     line number in the same document; the earlier line may itself repeat another. Lines without words never count.
     """
-    docs, made = docs.select("doc_id", "text").where("doc_id is not null and text is not null"), []
+    docs, made, spark = docs.select("doc_id", "text").where("doc_id is not null and text is not null"), [], docs.sparkSession
     rarity = _rarity(docs)
     split = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
     worded = split.select("doc", "line", _ordered(F.col("text"), rarity).alias("words"))
     size = F.size("words")
     # Half as many bits do for the prefix: words that collide only add candidates.
-    prefix = F.transform(F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + SHARED), lambda w: F.hash(w))
-    lines = stored(worded.select("doc", "line", size.alias("size"), F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), prefix.alias("prefix")), "lines", made).where("size > 0")
+    prefix = F.transform(F.slice("words", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1), lambda w: F.hash(w))
+    bits = [x.alias(f"bits{i}") for i, x in enumerate(_sketch(F.col("words")), start=1)]
+    hashes = F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2")
+    whole: list[str] = []
+    lines = stored(worded.select("doc", "line", size.alias("size"), *hashes, *bits, prefix.alias("prefix")), "lines", whole).where("size > 0")
 
     # Equal lines have equal prefixes, so any of them serves.
-    classes = lines.groupBy("h1", "h2").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "line")).alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
-    )
+    same = [F.first(c).alias(c) for c in ("size", "bits1", "bits2", "prefix")]
+    classes = stored(lines.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "line")).alias("at"), *same), "distinct-lines", made)
     firsts = classes.where("n > 1").select("h1", "h2", "at")
     copies = stored(lines.select("h1", "h2", "doc", "line").join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("at")).select("doc", "line"), "line-copies", made)
+    discard(spark, whole)
 
     # Lines of fewer words are similar only if they are equal.
-    least = max(-(-percent // (100 - percent)), SHARED)
-    index = classes.where(F.col("size") >= least).select("at.doc", "at.line", "size", F.posexplode_outer("prefix").alias("pos", "word"))
-    # Entries are shuffled as plain columns, which take about half the room of nested ones.
-    plain = ["doc", "line", "size", "pos"]
-    entry = lambda start: F.struct(F.struct(*(F.col(start + c).alias(c) for c in plain[:2])).alias("at"), *(F.col(start + c).alias(c) for c in plain[2:]))
-    earliest = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*plain)).alias("first")).where("n > 1")
-    index = stored(index.join(earliest.drop("n"), "word"), "line-index", made)
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Of lines x and y that share a word, the pairs (a, b) that share enough of them with room for the overlap."""
-        room = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos")) + SHARED - 1
-        fit = pairs.where((F.col("x.at") < F.col("y.at")) & (room >= _overlap(F.col("x.size"), F.col("y.size"), percent)))
-        places = fit.select(F.col("x.at.doc").alias("a_doc"), F.col("x.at.line").alias("a_line"), F.col("y.at.doc").alias("b_doc"), F.col("y.at.line").alias("b_line"))
-        often = places.groupBy(places.columns).count().where(F.col("count") >= SHARED)
-        return often.select(*(F.struct(F.col(f"{c}_doc").alias("doc"), F.col(f"{c}_line").alias("line")).alias(c) for c in "ab"))
-
-    nearest = stored(candidates(index.select(entry("first.").alias("x"), entry("").alias("y"))), "line-pairs", made)
+    least = -(-percent // (100 - percent))
+    plain = ["doc", "line", "size", "bits1", "bits2"]
+    distinct = classes.where(F.col("size") >= least).select("at.*", *plain[2:], "prefix")
+    pair = lambda x, y: [F.struct(*(at(c).alias(c) for c in plain[:2])).alias(name) for at, name in ((x, "a"), (y, "b"))]
+
+    index = distinct.select(*plain, F.posexplode("prefix").alias("pos", "word"))
+    order = Window.partitionBy("word").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.first(F.struct(*plain, "pos")).over(order).alias("first")
+    earliest, own = (lambda c: F.col(f"first.{c}")), F.col
+    later = (earliest("doc") < own("doc")) | ((earliest("doc") == own("doc")) & (earliest("line") < own("line")))
+    nearest = stored(index.select("*", first).where(later & _close(earliest, own, percent)).select(*pair(earliest, own)).distinct(), "line-pairs", made)
     settled = stored(_confirmed(nearest, docs, rarity, percent, made), "similar-lines", made)
-    left = index.select("word", *plain).join(settled, ["doc", "line"], "left_anti")
-    both = left.join(index.select("word", *(F.col(c).alias(f"x_{c}") for c in plain)), "word")
-    rest = candidates(both.select(entry("x_").alias("x"), entry("").alias("y"))).join(nearest, ["a", "b"], "left_anti")
+
+    # Settled lines stay as earlier ones that others can be similar to. Their size gets a minus as a mark, which leaves
+    # both sides of the join alike, so that Spark shuffles the index once.
+    marked = distinct.join(settled.withColumn("settled", F.lit(-1)), ["doc", "line"], "left")
+    signed = marked.withColumn("size", F.col("size") * F.coalesce("settled", F.lit(1)))
+    index = signed.select(*plain, F.posexplode("prefix").alias("pos", "word"))
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    later = (x("doc") < y("doc")) | ((x("doc") == y("doc")) & (x("line") < y("line")))
+    both = index.alias("x").join(index.alias("y"), (x("word") == y("word")) & later & F.when(y("size") > 0, _close(x, y, percent)))
+    rest = both.select(*pair(x, y)).distinct()
     others = _confirmed(stored(rest, "line-pairs", made), docs, rarity, percent, made)
     found = stored(copies.union(settled).union(others).distinct(), "repeated-lines")
-    discard(docs.sparkSession, made)
+    discard(spark, made)
     return found
 
 

@@ -3,12 +3,14 @@
 import hashlib
 import re
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import near_duplicates as module
+from shoplake.llm import similar_lines
 from shoplake.llm.components import components
 from shoplake.llm.exact_copies import exact_copies, misra_gries
 from shoplake.llm.near_duplicates import near_duplicates
@@ -113,3 +115,12 @@ def test_empty_tables(spark):
     empty = table(spark, []).limit(0)
     for operator in (exact_copies, near_duplicates, without_repeated_lines, without_repeats):
         assert operator(empty).count() == 0
+
+
+def test_lines_of_common_words_are_not_paired(spark, monkeypatch):
+    random, compared = Random(3), []
+    lines = [" ".join(random.sample([f"w{i}" for i in range(60)], 12)) for _ in range(400)]
+    confirmed = similar_lines._confirmed
+    monkeypatch.setattr(similar_lines, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    assert without_repeated_lines(table(spark, [(i, line) for i, line in enumerate(lines)])).where("n_removed > 0").count() == 0
+    assert sum(compared) < 40
