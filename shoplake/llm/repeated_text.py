@@ -10,6 +10,7 @@ by hash, and a passage that is in a third of all documents is one phrase with a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.hashing import slices, text_bytes
 from shoplake.llm.phrases import blocks, phrases, strings
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import discard, stored
 
 LENGTH = 200
 Cutter = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -72,16 +73,17 @@ def _cut_again(docs: DataFrame, units: DataFrame, cutter: Cutter, length: int) -
     return docs.join(_spans(units), "doc").select("doc", "text", "spans").mapInArrow(cut, _UNITS)
 
 
-def _settle(units: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+def _settle(units: DataFrame, made: list[str]) -> tuple[DataFrame, DataFrame]:
     """The units whose content occurs again, and one of each content whose key has others beside it."""
     several = (F.count(F.lit(1)) > 1) | F.max("several")
     keys = units.groupBy("key").agg(several.alias("shared")).where("shared").select("key")
-    shared = stored(units.join(keys, "key"), f"shared-{label}")
+    shared = stored(units.join(keys, "key"), "shared", made)
     contents = stored(
         shared.groupBy("key", "content").agg(
             F.count(F.lit(1)).alias("copies"), F.max("several").alias("several"), F.min(F.struct("doc", "start", "n")).alias("one")
         ),
-        f"distinct-{label}",
+        "distinct",
+        made,
     )
     again = shared.join(contents.where("copies > 1").select("key", "content"), ["key", "content"]).select("doc", "start", "n")
     mixed = contents.groupBy("key").agg(several.alias("mixed")).where("mixed").select("key")
@@ -100,12 +102,21 @@ def _remove(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per row of ``docs`` (doc, text) with repeated text: doc, and spans (start, n) of n neighbouring strings of
     ``length`` bytes that each occur somewhere else too. No two rows may share a doc, and none may lack one."""
-    again, rest = _settle(stored(_parse(docs, length), "phrases"), "phrases")
-    found = again
-    for cutter in (blocks, strings):
-        again, rest = _settle(stored(_cut_again(docs, rest, cutter, length), cutter.__name__), cutter.__name__)
-        found = found.union(again)
-    return _spans(found)
+    spark, found = docs.sparkSession, []
+    places: list[str] = []
+    cut: list[str] = []
+    units = stored(_parse(docs, length), "phrases", cut)
+    for cutter in (blocks, strings, None):
+        made: list[str] = []
+        again, rest = _settle(units, made)
+        found.append(stored(again, "repeated", places))
+        discard(spark, cut)
+        if cutter:
+            units = stored(_cut_again(docs, rest, cutter, length), cutter.__name__, cut)
+        discard(spark, made)
+    spans = stored(_spans(reduce(DataFrame.union, found)), "spans")
+    discard(spark, places)
+    return spans
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:

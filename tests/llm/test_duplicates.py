@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from shoplake.llm.exact_copies import exact_copies, misra_gries
 from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.repeated_text import repeats_report, without_repeats
 from shoplake.llm.similar_lines import without_repeated_lines
+from shoplake.session import shared_dir
 from tests.llm.texts import made_up_documents, table
 
 DOCS = made_up_documents()
@@ -124,3 +126,10 @@ def test_lines_of_common_words_are_not_paired(spark, monkeypatch):
     monkeypatch.setattr(similar_lines, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
     assert without_repeated_lines(table(spark, [(i, line) for i, line in enumerate(lines)])).where("n_removed > 0").count() == 0
     assert sum(compared) < 40
+
+
+def test_repeated_passages_leave_no_steps_on_disk(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "shoplake"
+    before = set(folder.glob("*"))
+    without_repeats(table(spark)).collect()
+    assert {x.name.rpartition("-")[0] for x in set(folder.glob("*")) - before} == {"texts", "spans"}
