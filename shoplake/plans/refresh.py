@@ -75,11 +75,13 @@ def refresh_fact(store: TableStore, spec: TableSpec, bronze: DataFrame, cutoff:
 
 def refresh_active_keys(store: TableStore, spec: TableSpec, fact: DataFrame, cutoff: dt.datetime,
                         model: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute keys active in the window from their whole history; leave the rest."""
-    key = spec.replace_key[0]
-    active = in_window(fact, cutoff, partition="event_date").where(F.col(key).isNotNull()).select(key).distinct()
-    batch = model(fact.join(active, key, "left_semi"))
-    store.replace_rows(batch, spec.layer, spec.name, spec.replace_key, spec.columns)
+    """Recompute keys active in the window from their whole history; leave the rest.
+
+    A key is active if its last event is in the window. This is asked of the
+    computed rows, one for each key: to pick the events of active keys first
+    would bring all events of a heavy user to one task.
+    """
+    store.replace_rows(in_window(model(fact), cutoff, spec.last_ts), spec.layer, spec.name, spec.replace_key, spec.columns)
 
 
 def refresh_late_history(store: TableStore, spec: TableSpec, bronze: DataFrame, cutoff: dt.datetime, loaded_since: dt.datetime,

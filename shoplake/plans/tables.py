@@ -27,12 +27,13 @@ class TableSpec:
     columns: list
     replace_key: list
     partition_by: str | None = None
+    last_ts: str = "last_event_ts"  # in a dimension, the time of the key's last event
 
 
 FCT_EVENTS = TableSpec("fct_events", "silver", FCT_EVENTS_COLUMNS, ["event_id"], "event_date")
 FCT_EVENT_ITEMS = TableSpec("fct_event_items", "silver", FCT_EVENT_ITEMS_COLUMNS, ["event_id", "product_id"], "event_date")
 DIM_USERS = TableSpec("dim_users", "silver", DIM_USERS_COLUMNS, ["user_id"])
-DIM_SESSIONS = TableSpec("dim_sessions", "silver", DIM_SESSIONS_COLUMNS, ["session_id"])
+DIM_SESSIONS = TableSpec("dim_sessions", "silver", DIM_SESSIONS_COLUMNS, ["session_id"], last_ts="session_end_ts")
 DIM_PRODUCTS = TableSpec("dim_products", "silver", DIM_PRODUCTS_COLUMNS, ["product_id"])
 DIM_CAMPAIGNS = TableSpec("dim_campaigns", "silver", DIM_CAMPAIGNS_COLUMNS, ["campaign_id"])
 FUNNEL_DAILY = TableSpec("funnel_daily", "gold", FUNNEL_DAILY_COLUMNS, ["event_date"])
