@@ -19,6 +19,8 @@ Late events older than the window reach silver only through a full build.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -183,19 +185,42 @@ def refresh_all(store: TableStore, landing: DataFrame | str, as_of: dt.date | st
     return table_row_counts(store, ALL_TABLES, extra={"bronze_events": read_bronze(store)})
 
 
+@contextmanager
+def not_yet_refreshed(store: TableStore, bronze: DataFrame, day: dt.date, cutoff: dt.datetime) -> Iterator[DataFrame]:
+    """The window's rows that a refresh of the event fact for ``day`` has to replace if the day before was refreshed, too.
+
+    That refresh has left each event id with its rows from a window that began
+    a day earlier. So an id differs now only if a row of it was loaded on
+    ``day``, or if one has left the window while others are still in it. All
+    rows of such ids are given, and those without an id, which every refresh adds.
+    """
+    new = F.col("inserted_at") >= ntz_literal(dt.datetime.combine(day, dt.time()))
+    inside, known = F.col("event_ts") >= ntz_literal(cutoff), F.xxhash64("event_id")
+    near = in_window(bronze, cutoff - dt.timedelta(days=1)).where("event_id is not null")
+    moved = near.groupBy(known.alias("id_hash")).agg(F.bool_or(inside & ~new).alias("stays"), F.bool_or(new | ~inside).alias("moves"))
+    with store.held(moved.where("stays and moves").select("id_hash"), "moved-events") as ids:
+        rows, added = in_window(bronze, cutoff), new | F.col("event_id").isNull()
+        yield rows.where(added).unionByName(rows.where(~added).join(ids, known == F.col("id_hash"), "left_semi"))
+
+
 def backfill_daily(store: TableStore, bronze: DataFrame, first_day: dt.date, last_day: dt.date,
                    lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Catch up missed daily refreshes of the event fact and the daily funnel.
 
     One run per day, in date order. Each run sees only the bronze rows loaded
     before the end of its day, as the missed run would have, so a date keeps
-    the counts of the last run that covered it. Returns the funnel afterwards.
+    the counts of the last run that covered it. After the first day a run
+    replaces only what the run before has not left as it should be. Returns the funnel afterwards.
     """
     day = first_day
     while day <= last_day:
         loaded_by_then = bronze.where(F.col("inserted_at") < ntz_literal(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())))
         cutoff = lookback_cutoff(day, lookback_days)
-        events = refresh_fact(store, FCT_EVENTS, loaded_by_then, cutoff, silver.fct_events)
+        if day == first_day:
+            events = refresh_fact(store, FCT_EVENTS, loaded_by_then, cutoff, silver.fct_events)
+        else:
+            with not_yet_refreshed(store, loaded_by_then, day, cutoff) as rows:
+                events = refresh_fact(store, FCT_EVENTS, rows, cutoff, silver.fct_events)
         refresh_funnel_daily(store, events, cutoff)
         day += dt.timedelta(days=1)
     return read_table(store, FUNNEL_DAILY)

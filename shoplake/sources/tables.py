@@ -33,6 +33,8 @@ from pyspark.sql.types import StructField, StructType
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 KEY_HASH = "key_hash"
 HELD = "held"
+FEW_ROWS = 2_000_000  # so many hashed keys are sent to every task rather than shuffling a table to them
+CODEC = "zstd"
 
 
 def all_of(conditions) -> Column:
@@ -173,7 +175,7 @@ class TableStore:
         staged = self._parquet(f"{staging}/rows", details["schema"])
         column = details["partition_by"]
         if not self.has(f"{staging}/touched"):
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(layer, name))
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", CODEC).parquet(self.path(layer, name))
             return
         touched = [r[0] for r in self.spark.read.parquet(f"{staging}/touched").collect()]  # partition values
         self._overwrite_partitions(staged, self.path(layer, name), column, touched)
@@ -182,7 +184,7 @@ class TableStore:
             self._overwrite_partitions(keys, self._index_path(layer, name), column, touched)
 
     def _overwrite_partitions(self, staged: DataFrame, target: str, column: str, touched: list[str | None]) -> None:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC).partitionBy(column).parquet(target)
         present = {r[0] for r in staged.select(F.col(column).cast("string")).distinct().collect()}
         empty = staged.drop(column).limit(0)
         for value in touched:
@@ -194,7 +196,7 @@ class TableStore:
         """``rows`` in a file of their own while several steps use them."""
         self.settle(HELD, name, apply=False)
         staging = self._new_staging(HELD, name)
-        rows.write.parquet(f"{staging}/rows")
+        rows.write.option("compression", CODEC).parquet(f"{staging}/rows")
         yield self._parquet(f"{staging}/rows", rows.schema)
         self._remove_own(staging)
 
@@ -241,11 +243,10 @@ class TableStore:
         """Full build: create or replace the table from rows that do not read it."""
         self.settle(layer, name, apply=False)
         self._describe(layer, name, df.schema, partition_by, None)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            # One task, or a few for a heavy day, writes each partition: few files instead of one per task.
-            writer = df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by)
-        writer.parquet(self.path(layer, name))
+        # One task, or a few for a heavy day, writes each partition: few files instead of one per task.
+        rows = df.hint("rebalance", partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", CODEC)
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(layer, name))
 
     def _replace(self, rows: DataFrame, layer: str, name: str, staging: str, touched: list | None = None, arranged: bool = False) -> None:
         """Stage ``rows`` for the whole table or the touched partitions, and copy them into place."""
@@ -255,12 +256,12 @@ class TableStore:
         if added:  # files without these columns read as NULL
             self._describe(layer, name, StructType(known.fields + added), details["partition_by"], details["keys"])
         if touched is None:
-            rows.write.parquet(f"{staging}/rows")
+            rows.write.option("compression", CODEC).parquet(f"{staging}/rows")
         else:
             column = details["partition_by"]
             names = [(None if x is None else str(x),) for x in touched]
             self.spark.createDataFrame(names, f"{column} string").coalesce(1).write.parquet(f"{staging}/touched")
-            (rows if arranged else rows.hint("rebalance", column)).write.partitionBy(column).parquet(f"{staging}/rows")
+            (rows if arranged else rows.hint("rebalance", column)).write.option("compression", CODEC).partitionBy(column).parquet(f"{staging}/rows")
             if details["keys"]:
                 staged = self._parquet(f"{staging}/rows", rows.schema)
                 staged.select(F.xxhash64(*details["keys"]).alias(KEY_HASH), column).write.partitionBy(column).parquet(f"{staging}/keys")
@@ -297,18 +298,27 @@ class TableStore:
         touched partition values (calendar days) are collected to the driver;
         survivors and batch rows of those partitions are staged and then copied
         into place, and a touched partition that ends up empty is overwritten
-        with no rows.
+        with no rows. If the batch replaces few rows, their keys are sent to
+        every task, and the survivors are rewritten without a shuffle.
         """
         self.settle(layer, name)
         column, staging = self._described(layer, name)["partition_by"], self._new_staging(layer, name)
-        batch.write.parquet(f"{staging}/batch")  # read four times below
+        batch.write.option("compression", CODEC).parquet(f"{staging}/batch")  # read several times below
         batch = self._parquet(f"{staging}/batch", batch.schema)
         keyed = batch if null_safe else batch.where(all_of(F.col(k).isNotNull() for k in keys))
         hashes = keyed.select(F.xxhash64(*keys).alias(KEY_HASH)).distinct()
-        hit = self.key_locations(layer, name, keys).join(hashes, KEY_HASH, "left_semi").select(column)
-        touched = [r[0] for r in hit.union(batch.select(column)).distinct().collect()]
+        sent = F.broadcast(hashes) if batch.count() <= FEW_ROWS else hashes
+        self.key_locations(layer, name, keys).join(sent, KEY_HASH, "left_semi").write.option("compression", CODEC).parquet(f"{staging}/hit")
+        hit = self.spark.read.parquet(f"{staging}/hit")
+        touched = [r[0] for r in hit.select(column).union(batch.select(column)).distinct().collect()]
         if not touched:
             self._remove_own(staging)
             return
         target = self.read(layer, name, columns).where(in_partitions(column, touched))
-        self._replace(replace_by_keys(target, batch, keys, null_safe), layer, name, staging, touched)
+        if few := hit.count() <= FEW_ROWS // 20:
+            replaced = keyed.join(F.broadcast(hit.select(KEY_HASH).distinct()), F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")
+            kept = anti_by_keys(target, F.broadcast(replaced.select(*keys).distinct()), keys, null_safe)
+            rows = kept.unionByName(batch.hint("rebalance", column), allowMissingColumns=True)
+        else:
+            rows = replace_by_keys(target, batch, keys, null_safe)
+        self._replace(rows, layer, name, staging, touched, arranged=few)
