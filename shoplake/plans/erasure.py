@@ -14,7 +14,7 @@ from shoplake.plans.tables import (
     FUNNEL_DAILY, PRODUCT_PERFORMANCE, REVENUE_DAILY, TableSpec,
 )
 from shoplake.sources.bronze import BRONZE_LAYER, BRONZE_TABLE, read_bronze
-from shoplake.sources.tables import TableStore, anti_by_keys, in_partitions
+from shoplake.sources.tables import FEW_ROWS, TableStore, anti_by_keys, in_partitions
 
 
 def _correct(store: TableStore, spec: TableSpec, touched: DataFrame, rebuilt: Callable[[DataFrame], DataFrame]) -> None:
@@ -29,7 +29,10 @@ def _remove_rows(store: TableStore, layer: str, name: str, partition: str, users
     """Rewrite the partitions that hold rows of the users, without these rows."""
     table = store.read(layer, name)
     touched = [r[0] for r in table.join(users, "user_id", "left_semi").select(partition).distinct().collect()]  # calendar days
-    store.replace_partitions(table.where(in_partitions(partition, touched)).join(users, "user_id", "left_anti"), layer, name, touched)
+    kept = table.where(in_partitions(partition, touched))
+    if few := users.count() <= FEW_ROWS // 20:  # the rows that stay are then written from where they are
+        users = F.broadcast(users)
+    store.replace_partitions(kept.join(users, "user_id", "left_anti"), layer, name, touched, arranged=few)
 
 
 def erase_users(store: TableStore, users: DataFrame) -> DataFrame:

@@ -112,3 +112,14 @@ def test_drift_tells_missing_from_changed(spark):
     full = table(("same", 1, None, 0.1), ("moved", None, 1, 0.1), ("missing", 1, 1, 0.1), (None, 2, 2, 0.1))
     current = table(("same", 1, None, 0.2), ("moved", 1, None, 0.1), (None, 2, 2, 0.1), ("more", 1, 1, 0.1))
     assert tuple(drift(current, full, "k", ["a", "b"]).first()) == (4, 1, 1)
+
+
+def test_erasing_a_user_leaves_other_rows_where_they_are(spark, monkeypatch):
+    store, given = TableStore(spark, new_run_dir(spark, "in-place")), []
+    table = spark.createDataFrame([("u1", 1), ("u2", 1), (None, 2)], "user_id string, day int")
+    store.write(table, "silver", "t", "day")
+    monkeypatch.setattr(TableStore, "replace_partitions", lambda self, kept, *x, arranged=False: given.append((kept, arranged)))
+    erasure._remove_rows(store, "silver", "t", "day", spark.createDataFrame([("u1",)], "user_id string"))
+    ((kept, arranged),) = given
+    assert arranged and [r.user_id for r in kept.collect()] == ["u2"]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
