@@ -15,10 +15,11 @@ def drift(current: DataFrame, full: DataFrame, key: str, columns: list[str]) ->
     """One row: the number of keys of ``full``, of those that ``current`` lacks, and of those with another value in ``columns``.
 
     Keys are unique in both tables, and a NULL key equals a NULL key. Only keys and digests are shuffled.
+    They are joined by sorting: a table can be small as a file and still take much memory as a copy in every task.
     """
     old = current.select(F.col(key).alias("_key"), row_digest(columns).alias("_digest"))
     new = full.select(key, row_digest(columns).alias("digest"))
-    both = new.join(old, new[key].eqNullSafe(old["_key"]), "left")
+    both = new.join(old.hint("merge"), new[key].eqNullSafe(old["_key"]), "left")
     return both.agg(
         F.count(F.lit(1)).alias("full_keys"),
         F.count_if(F.col("_digest").isNull()).alias("missing_keys"),
