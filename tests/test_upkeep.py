@@ -126,8 +126,8 @@ def test_erasing_a_user_leaves_other_rows_where_they_are(spark, monkeypatch):
 
 
 def test_tables_are_compared_without_a_copy_in_every_task(spark):
-    full = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), (None, 4)], "k string, n int")
-    current = spark.createDataFrame([("a", 1), ("b", 3), (None, 4), ("gone", 5)], "k string, n int")
+    full = spark.sql("select * from values ('a', 1), ('b', 2), ('c', null), (null, 4) as t(k, n)")
+    current = spark.sql("select * from values ('a', 1), ('b', 3), (null, 4), ('gone', 5) as t(k, n)")
     found = drift(current, full, "k", ["n"])
     assert tuple(found.first()) == (4, 1, 1)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
