@@ -6,6 +6,8 @@ from shoplake.functions.events import (
     EVENT_TYPE_VIEW_ITEM,
     FUNNEL_EVENT_TYPES,
     event_flag,
+    short_key,
+    text_of_key,
 )
 from shoplake.functions.json import payload_struct, payload_items, whole_units, cents
 from shoplake.functions.numbers import ratio_or_null, ratio_or_zero, sum_or_zero
@@ -33,6 +35,8 @@ __all__ = [
     "ratio_or_null",
     "ratio_or_zero",
     "seconds_between",
+    "short_key",
     "sum_or_zero",
+    "text_of_key",
     "whole_units",
 ]

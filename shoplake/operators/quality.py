@@ -11,11 +11,14 @@ Checks report; they never block or undo writes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions import short_key
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
@@ -55,12 +58,15 @@ def _null_counts(declared: list, tables: dict[str, DataFrame]) -> list[DataFrame
     ]
 
 
-def _key_counts(declared: list, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """check_id, value (as text), rows that hold it, and whether the parent table has it, for unique and relationship checks."""
+def _key_counts(declared: list, tables: dict[str, DataFrame], form: Callable[[Column], Column] = lambda text: text) -> DataFrame | None:
+    """check_id, value, rows that hold it, and whether the parent table has it, for unique and relationship checks.
+
+    A value is given as text, or in the ``form`` made of it.
+    """
     looked_at: dict[str, list] = {}
 
     def look(table: str, column: str, check_id: int, counts: int) -> None:
-        value = F.struct(F.lit(check_id).cast("bigint").alias("check_id"), F.col(column).cast("string").alias("value"), F.lit(counts).alias("counts"))
+        value = F.struct(F.lit(check_id).cast("bigint").alias("check_id"), form(F.col(column).cast("string")).alias("value"), F.lit(counts).alias("counts"))
         looked_at.setdefault(table, []).append(value)
 
     for c in declared:
@@ -112,7 +118,7 @@ def run_checks(checks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
             raise ValueError(f"unknown check {c['check_name']!r} in check {c['check_id']}")
     found = _union([x.select("check_id", "failures") for x in _null_counts([c for c in declared if c["check_name"] == NOT_NULL], tables)],
                    spark.createDataFrame([], "check_id bigint, failures bigint"))
-    counts = _key_counts(declared, tables)
+    counts = _key_counts(declared, tables, short_key)
     if counts is not None:
         named = counts.join(F.broadcast(checks.select("check_id", "check_name")), "check_id")
         failures = F.when(F.col("check_name") == UNIQUE, (F.col("rows") > 1).cast("bigint")).when(~F.col("has_parent"), F.col("rows")).otherwise(0)

@@ -17,6 +17,7 @@ from shoplake.functions import (
     event_flag,
     payload_struct,
     seconds_between,
+    short_key,
     whole_units,
 )
 
@@ -193,15 +194,15 @@ def dim_products(items: DataFrame) -> DataFrame:
             F.max("event_ts").alias("last_event_ts"),
             F.sum("qty").alias("total_qty_sold"),
             F.sum("gross_revenue").alias("total_revenue"),
-            F.count_distinct(F.when(F.col("event_type") == EVENT_TYPE_VIEW_ITEM, F.col("event_id"))).alias("total_views"),
-            F.count_distinct(F.when(F.col("event_type") == EVENT_TYPE_PURCHASE, F.col("event_id"))).alias("total_purchases"),
+            F.count_distinct(F.when(F.col("event_type") == EVENT_TYPE_VIEW_ITEM, short_key("event_id"))).alias("total_views"),
+            F.count_distinct(F.when(F.col("event_type") == EVENT_TYPE_PURCHASE, short_key("event_id"))).alias("total_purchases"),
         )
         .select(*DIM_PRODUCTS_COLUMNS)
     )
 
 
 def item_totals_by_event(items: DataFrame) -> DataFrame:
-    """Per non-NULL event id: the number of attributed item rows and their revenue.
+    """Per non-NULL event id, as its short key: the number of attributed item rows and their revenue.
 
     Only items with a campaign are counted. Pre-aggregating items to one row
     per event id lets campaign counts be taken "after the item join" without
@@ -210,7 +211,7 @@ def item_totals_by_event(items: DataFrame) -> DataFrame:
     """
     return (
         items.where(F.col("event_id").isNotNull() & F.col("campaign_id").isNotNull())
-        .groupBy("event_id")
+        .groupBy(short_key("event_id").alias("event_key"))
         .agg(
             F.count(F.lit(1)).alias("item_rows"),
             F.sum("gross_revenue").alias("item_revenue"),
@@ -221,13 +222,13 @@ def item_totals_by_event(items: DataFrame) -> DataFrame:
 def _campaign_events_with_items(events: DataFrame, items: DataFrame) -> DataFrame:
     """Attributed event rows, each with its event's item count and revenue."""
     attributed = events.where(F.col("campaign_id").isNotNull()).select(
-        "campaign_id", "event_id", "event_ts", "user_id", "is_view_item", "is_add_to_cart", "is_purchase"
+        "campaign_id", short_key("event_id").alias("event_key"), "event_ts", "user_id", "is_view_item", "is_add_to_cart", "is_purchase"
     )
     totals = item_totals_by_event(items)
     # Rows without an event id can match nothing; keeping them out of the join
     # keeps a flood of NULL ids from landing in one shuffle partition.
-    with_id = attributed.where(F.col("event_id").isNotNull()).join(totals, "event_id", "left")
-    without_id = attributed.where(F.col("event_id").isNull()).select(
+    with_id = attributed.where(F.col("event_key").isNotNull()).join(totals, "event_key", "left")
+    without_id = attributed.where(F.col("event_key").isNull()).select(
         "*", F.lit(None).cast("bigint").alias("item_rows"), F.lit(None).cast("decimal(38,0)").alias("item_revenue")
     )
     return with_id.unionByName(without_id)
@@ -240,22 +241,26 @@ def dim_campaigns(events: DataFrame, items: DataFrame) -> DataFrame:
     same event id; an event without items stays once. Counts and flags are
     summed over those pairs, so a two-item purchase counts twice. The pair
     count per event row is its event's item count (or 1), so the pairs are
-    counted, never built.
+    counted, never built. Span and reach don't depend on the items, so times
+    and users stay out of the join.
     """
     rows = _campaign_events_with_items(events, items)
     pairs = F.coalesce(F.col("item_rows"), F.lit(1))
+    reach = events.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
+        F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.count_distinct("user_id").alias("unique_users"),
+    )
     return (
         rows.groupBy("campaign_id")
         .agg(
-            F.min("event_ts").alias("first_event_ts"),
-            F.max("event_ts").alias("last_event_ts"),
             F.sum(pairs).cast("bigint").alias("total_events"),
             F.sum(F.col("is_view_item") * pairs).cast("bigint").alias("total_views"),
             F.sum(F.col("is_add_to_cart") * pairs).cast("bigint").alias("total_add_to_cart"),
             F.sum(F.col("is_purchase") * pairs).cast("bigint").alias("total_purchases"),
-            F.count_distinct("user_id").alias("unique_users"),
             F.sum("item_revenue").alias("total_revenue"),
         )
+        .join(reach, "campaign_id")
         .select(*DIM_CAMPAIGNS_COLUMNS)
     )
 
